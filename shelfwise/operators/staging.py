@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from shelfwise.functions.casts import (duration_days, is_current, is_promo, revenue, to_day,
                                        to_decimal, to_money)
 
-LINEAGE_OUT = [F.col("_source_file").alias("source_file"), F.col("_loaded_at").alias("loaded_at")]
+def lineage_out() -> list:
+    """The raw lineage columns under their staging names."""
+    return [F.col("_source_file").alias("source_file"), F.col("_loaded_at").alias("loaded_at")]
 
 # Shape of a competitor feed document; numbers are kept as their JSON text
 # so that the decimal cast rounds the written value, not a binary double.
@@ -31,14 +33,14 @@ def stg_products(raw: DataFrame) -> DataFrame:
         "product_id", "ean", "product_name", "category", "brand", "unit_size",
         to_money("unit_cost").alias("unit_cost_eur"),
         to_money("initial_list_price").alias("initial_list_price_eur"),
-        *LINEAGE_OUT)
+        *lineage_out())
 
 
 def stg_stores(raw: DataFrame) -> DataFrame:
     return raw.select(
         "store_id", "store_name", "city", "region", "store_format",
         to_day("opened_date").alias("opened_date"),
-        *LINEAGE_OUT)
+        *lineage_out())
 
 
 def stg_price_history(raw: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def stg_price_history(raw: DataFrame) -> DataFrame:
         to_money("list_price").alias("list_price_eur"),
         to_day("valid_from").alias("valid_from"),
         to_day("valid_to").alias("valid_to"),
-        *LINEAGE_OUT)
+        *lineage_out())
     return typed.select("product_id", "list_price_eur", "valid_from", "valid_to",
                         is_current("valid_to").alias("is_current"), "source_file", "loaded_at")
 
@@ -58,7 +60,7 @@ def stg_promotions(raw: DataFrame) -> DataFrame:
         to_day("start_date").alias("promo_start_date"),
         to_day("end_date").alias("promo_end_date"),
         to_decimal("discount_pct", 5, 2).alias("discount_pct"),
-        *LINEAGE_OUT)
+        *lineage_out())
     return typed.select("promo_id", "product_id", "promo_start_date", "promo_end_date", "discount_pct",
                         duration_days("promo_start_date", "promo_end_date").alias("promo_duration_days"),
                         "source_file", "loaded_at")
@@ -71,7 +73,7 @@ def stg_pos_sales(raw: DataFrame) -> DataFrame:
         to_decimal("units_sold", 10, 0).alias("units_sold"),
         to_money("unit_price").alias("unit_price_eur"),
         is_promo("promo_flag").alias("is_promo"),
-        *LINEAGE_OUT)
+        *lineage_out())
     return typed.select("sale_date", "store_id", "product_id", "units_sold", "unit_price_eur", "is_promo",
                         revenue(F.col("units_sold"), F.col("unit_price_eur")).alias("revenue_eur"),
                         "source_file", "loaded_at")
@@ -95,7 +97,7 @@ def stg_competitor_prices(raw: DataFrame) -> DataFrame:
         F.col("r.ean").alias("ean"),
         to_money(F.col("r.price")).alias("competitor_price_eur"),
         to_day(F.col("r.observed_at")).alias("observed_at"),
-        "feed_source", *LINEAGE_OUT)
+        "feed_source", *lineage_out())
 
 
 def flatten_parallel_arrays(raw: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def stg_weather(raw: DataFrame) -> DataFrame:
         to_decimal("temp_max", 5, 1).alias("temp_max_c"),
         to_decimal("temp_min", 5, 1).alias("temp_min_c"),
         to_decimal("precipitation", 5, 1).alias("precipitation_mm"),
-        *LINEAGE_OUT)
+        *lineage_out())
 
 
 STAGING = {
