@@ -63,3 +63,25 @@ def price_compliance(sales: DataFrame, shelf: DataFrame) -> DataFrame:
 
 __all__ = ["covered_products", "weekly_price_snapshot", "promo_calendar_weekly", "price_compliance",
            "usable_promotions"]
+
+
+def price_change_impact(events: DataFrame, sales: DataFrame, window: int = 28) -> DataFrame:
+    """Units in the ``window`` days before and from each list-price change, over all stores.
+
+    Sales are first summed per (product, day), so the range join pairs each
+    change with at most ``2 x window`` daily rows of its product.
+    """
+    daily = (sales.where(F.col("product_id").isNotNull() & F.col("sale_date").isNotNull())
+             .groupBy("product_id", "sale_date").agg(F.sum("units_sold").alias("units")))
+    e, d = events.alias("e"), daily.alias("d")
+    joined = e.join(d, (F.col("e.product_id") == F.col("d.product_id"))
+                    & (F.col("d.sale_date") >= F.date_sub(F.col("e.change_date"), window))
+                    & (F.col("d.sale_date") <= F.date_add(F.col("e.change_date"), window - 1)), "left")
+    before = F.sum(F.when(F.col("d.sale_date") < F.col("e.change_date"), F.col("d.units")))
+    after = F.sum(F.when(F.col("d.sale_date") >= F.col("e.change_date"), F.col("d.units")))
+    out = (joined.groupBy(F.col("e.product_id").alias("product_id"), F.col("e.change_date").alias("change_date"),
+                          F.col("e.pct_change").alias("pct_change"))
+           .agg(F.coalesce(before, F.lit(0)).cast("bigint").alias("units_before"),
+                F.coalesce(after, F.lit(0)).cast("bigint").alias("units_after")))
+    return out.withColumn("unit_ratio", F.when(F.col("units_before") != 0,
+                                               F.col("units_after") / F.col("units_before")))

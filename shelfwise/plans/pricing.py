@@ -106,3 +106,10 @@ def price_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Sales rows charged at a price other than the expected shelf price."""
     w = Warehouse(spark, folder)
     return pricing.price_compliance(w.sales, shelf_prices(w))
+
+
+def price_change_impact(spark: SparkSession, folder: str, window: int = 28) -> DataFrame:
+    """Units sold in the weeks before and after each list-price change."""
+    w = Warehouse(spark, folder)
+    events = intervals.price_change_events(intervals.build_price_history(w.price_history))
+    return pricing.price_change_impact(events, w.sales, window)
