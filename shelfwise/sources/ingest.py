@@ -22,12 +22,14 @@ from shelfwise.session import fresh_dir
 
 SALES_FILE = re.compile(r"^pos_sales_([0-9]{4})_(0[1-9]|1[0-2])\.csv$")
 
-# Where each raw table's files live below the raw container, as (folder, file-name pattern).
+# Where each raw table's files live below the raw container, as (folder, path pattern). A master
+# may be one file or a folder of part files under the same name.
+PARTS = r"(/[^/]+\.parquet)?"
 RAW_SOURCES = {
-    "raw_products": ("master", r"(.*/)?products\.parquet"),
-    "raw_stores": ("master", r"(.*/)?stores\.parquet"),
-    "raw_price_history": ("master", r"(.*/)?price_history\.parquet"),
-    "raw_promotions": ("master", r"(.*/)?promotions\.parquet"),
+    "raw_products": ("master", r"(.*/)?products\.parquet" + PARTS),
+    "raw_stores": ("master", r"(.*/)?stores\.parquet" + PARTS),
+    "raw_price_history": ("master", r"(.*/)?price_history\.parquet" + PARTS),
+    "raw_promotions": ("master", r"(.*/)?promotions\.parquet" + PARTS),
     "raw_pos_sales": ("sales", r".*\.parquet"),
     "raw_competitor_prices": ("competitor", r".*\.json"),
     "raw_weather": ("weather", r".*\.json"),
