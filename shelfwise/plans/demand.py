@@ -80,3 +80,60 @@ def store_size_factors(spark: SparkSession, folder: str) -> DataFrame:
     factors = fitting.store_size_factors(spark, units)
     return (factors.join(w.store_rows.select("store_id", "store_format"), "store_id", "left")
             .select("store_id", "store_format", F.col("a").alias("size_factor")))
+
+
+def forecast_daily_demand(spark: SparkSession, folder: str, as_of=None, weeks: int = 4,
+                          window_days: int = 56) -> DataFrame:
+    """Daily units per store and product for ``weeks`` weeks after the last sales day (or ``as_of``).
+
+    Future days use the known list prices and promotions; history after
+    ``as_of`` is ignored, so the forecast can be checked on held-out weeks.
+    """
+    import datetime as dt
+    w = Warehouse(spark, folder)
+    sales = w.sales
+    if as_of is None:
+        as_of = sales.agg(F.max("sale_date")).first()[0]
+    else:
+        sales = sales.where(F.col("sale_date") <= F.lit(as_of))
+    start, end = as_of - dt.timedelta(days=window_days - 1), as_of + dt.timedelta(days=7 * weeks)
+    shelf = intervals.daily_shelf_price(w.products, w.price_history, w.promotions, start, end)
+    levels = demand.product_day_demand(shelf, w.product_rows)
+    future = levels.where(F.col("day") > F.lit(as_of))
+    return demand.forecast_daily_demand(pairs(w), sales, levels, future, start, as_of)
+
+
+def fit_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """All parameters of the multiplicative demand model, fitted from sales, as (category, parameter, key, value).
+
+    Elasticity, summer and winter amplitudes, weekday factors (Thursday 1),
+    promotion boost and base demand are per category; size factors per store
+    (category null, key the store id).
+    """
+    w = Warehouse(spark, folder)
+    el = fitting.estimate_elasticity(w.sales, w.product_rows)
+    se = fitting.fit_seasonality(w.sales, w.product_rows)
+    wd = fitting.weekday_index(w.sales, w.product_rows)
+    boost = fitting.promo_boost(w.sales, w.product_rows, el)
+    carried = pairs(w)
+    factors = fitting.store_size_factors(spark, fitting.store_product_units(w.sales, carried))
+    params = (el.select("category", "elasticity").join(se.select("category", "summer_amp", "winter_amp"), "category", "full")
+              .join(boost.select("category", "promo_boost"), "category", "left"))
+    base = fitting.base_demand(shelf_prices(w), w.product_rows, carried, factors, params,
+                               wd.where(F.col("index").isNotNull()), w.sales)
+
+    def long(df, parameter, value, key=None):
+        return df.select("category", F.lit(parameter).alias("parameter"),
+                         (key if key is not None else F.lit(None).cast("string")).alias("key"),
+                         F.col(value).cast("double").alias("value"))
+
+    parts = [long(el, "elasticity", "elasticity"), long(se, "summer_amp", "summer_amp"),
+             long(se, "winter_amp", "winter_amp"), long(boost, "promo_boost", "promo_boost"),
+             long(base, "base_demand", "base_demand"),
+             long(wd, "weekday_factor", "index", F.col("weekday").cast("string")),
+             factors.select(F.lit(None).cast("string").alias("category"), F.lit("size_factor").alias("parameter"),
+                            F.col("store_id").alias("key"), F.col("a").alias("value"))]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

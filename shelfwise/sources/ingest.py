@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.sources import files, storage
-from shelfwise.sources.raw import BUSINESS_COLUMNS, DOCUMENT_TABLES, business_schema
+from shelfwise.sources.raw import BUSINESS_COLUMNS, DOCUMENT_TABLES, business_schema, table_path
 from shelfwise.sources.writers import relative_path, write_named_files
 from shelfwise.session import fresh_dir
 
@@ -64,6 +64,14 @@ def ingest_master_files(spark: SparkSession, landing: str, raw: str, names: list
     return reduce(DataFrame.unionByName, results)
 
 
+def name_files(spark: SparkSession, folder: str, stem: str) -> None:
+    """Give the part files of one written partition the delivery name: ``stem.parquet``, then ``stem.partN.parquet``."""
+    for i, path in enumerate(storage.data_files(spark, folder)):
+        target = f"{folder}/{stem}.parquet" if i == 0 else f"{folder}/{stem}.part{i}.parquet"
+        if path.rsplit("/", 1)[-1] != target.rsplit("/", 1)[-1]:
+            storage.rename(spark, path, target)
+
+
 @dataclass
 class SalesIngest:
     written: DataFrame      # the converted rows read back: year, month, then the text columns
@@ -97,10 +105,15 @@ def ingest_sales_by_month(spark: SparkSession, landing: str, raw: str, folder: s
         paths = [f"{landing.rstrip('/')}/{folder}/{n}" for n in names]
         df = files.scan_csv(spark, paths, business_schema("raw_pos_sales"))
         name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-        parts = df.select(F.regexp_extract(name, SALES_FILE.pattern, 1).cast("int").alias("year"),
-                          F.regexp_extract(name, SALES_FILE.pattern, 2).cast("int").alias("month"), *df.columns)
+        # Partition values stay text so folders read month=07, as delivered names do;
+        # reading back with an integer schema turns them into numbers.
+        parts = df.select(F.regexp_extract(name, SALES_FILE.pattern, 1).alias("year"),
+                          F.regexp_extract(name, SALES_FILE.pattern, 2).alias("month"), *df.columns)
         (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year", "month").parquet(dst))
+        for n in names:
+            year, month = SALES_FILE.match(n.rsplit("/", 1)[-1]).groups()
+            name_files(spark, f"{dst}/year={year}/month={month}", f"pos_sales_{year}_{month}")
         outputs.append((src, dst))
     if not outputs:
         return SalesIngest(spark.createDataFrame([], SALES_READ_SCHEMA), rejected)
@@ -150,12 +163,14 @@ def load_raw_tables(spark: SparkSession, raw: str, tables_root: str,
 
     Business columns match by name ignoring case (missing ones are null,
     extra ones dropped); every row gets its relative source path and the
-    statement's load time. Returns each table as stored after the load.
+    statement's load time. Tables are stored as ``<tables_root>/<table>.parquet``
+    so the staging relations can read them directly. Returns each table as
+    stored after the load.
     """
     loaded = {}
     for table in tables or list(RAW_SOURCES):
         scanned = scan_raw_table(spark, raw, table)
-        target = f"{tables_root.rstrip('/')}/{table}"
+        target = table_path(tables_root, table)
         if scanned is not None:
             rows = scanned.select(*BUSINESS_COLUMNS[table], "_source_file",
                                   F.current_timestamp().alias("_loaded_at"))
@@ -173,5 +188,5 @@ def reset_raw_tables(spark: SparkSession, tables_root: str) -> str:
     from shelfwise.sources.raw import RAW_TABLES, raw_schema
     root = fresh_dir(spark, "raw-tables") if tables_root is None else tables_root
     for table in RAW_TABLES:
-        spark.createDataFrame([], raw_schema(table)).write.mode("errorifexists").parquet(f"{root}/{table}")
+        spark.createDataFrame([], raw_schema(table)).write.mode("errorifexists").parquet(table_path(root, table))
     return root

@@ -123,3 +123,32 @@ def test_residuals_factorisation_equals_row_by_row_sum(spark, sf0001):
     assert set(got) == set(want)
     for k, v in want.items():
         assert (v is None and got[k] is None) or math.isclose(got[k], v, rel_tol=1e-9)
+
+
+def test_forecast_beats_a_flat_recent_average_on_held_out_weeks(spark, sf001):
+    from shelfwise.plans import demand as plans
+    from shelfwise.plans.tables import Warehouse
+    w = Warehouse(spark, sf001)
+    last = w.sales.agg(F.max("sale_date")).first()[0]
+    cutoff = last - dt.timedelta(days=28)
+    forecast = plans.forecast_daily_demand(spark, sf001, as_of=cutoff)
+    actual = (w.sales.where((F.col("sale_date") > F.lit(cutoff)) & (F.col("sale_date") <= F.lit(last)))
+              .groupBy("store_id", "product_id", F.col("sale_date").alias("day")).agg(F.sum("units_sold").alias("y")))
+    recent = (w.sales.where((F.col("sale_date") > F.lit(cutoff - dt.timedelta(days=56)))
+                            & (F.col("sale_date") <= F.lit(cutoff)))
+              .groupBy("store_id", "product_id").agg((F.sum("units_sold") / 48.0).alias("flat")))
+    joined = (forecast.join(actual, ["store_id", "product_id", "day"], "left").join(recent, ["store_id", "product_id"], "left")
+              .where(F.weekday("day") < 6).fillna(0, ["y", "flat"]))
+    r = joined.agg(F.sum(F.abs(F.col("forecast_units") - F.col("y"))).alias("model"),
+                   F.sum(F.abs(F.col("flat") - F.col("y"))).alias("flat"), F.sum("y").alias("total")).first()
+    assert r.total > 0
+    assert r.model < r.flat
+    assert r.model / float(r.total) < 0.6
+
+
+def test_fitted_model_recovers_weekday_pattern(spark, sf001):
+    from shelfwise.plans import demand as plans
+    rows = plans.fit_demand_model(spark, sf001).where("parameter = 'weekday_factor' AND category = 'Bier'").collect()
+    got = {int(r.key): r.value for r in rows}
+    for wd, want in enumerate([0.85, 0.85, 0.9, 1.0, 1.35, 1.45]):
+        assert abs(got[wd] - want) < 0.05
