@@ -21,17 +21,19 @@ def latest_row(df: DataFrame, key: str, order: list[str], columns: list[str]) ->
             .select(key, *[F.col(f"_row.{c}").alias(c) for c in columns]))
 
 
-PRODUCT_COLUMNS = ["ean", "product_name", "category", "brand", "unit_size", "unit_cost_eur",
-                   "initial_list_price_eur", "loaded_at"]
+# Attributes the reports read from the current rows. The winning row is
+# carried through an aggregation, where Spark cannot prune unused fields, so
+# only these are carried (long free-text columns such as names stay behind).
+PRODUCT_COLUMNS = ["ean", "category", "unit_cost_eur", "initial_list_price_eur", "loaded_at"]
 
-STORE_COLUMNS = ["store_name", "city", "region", "store_format", "opened_date", "loaded_at"]
+STORE_COLUMNS = ["store_format", "opened_date", "loaded_at"]
 
 
-def product_rows(stg_products: DataFrame) -> DataFrame:
+def product_rows(stg_products: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per product_id the row with the latest load time, then the greatest initial list price."""
-    return latest_row(stg_products, "product_id", ["loaded_at", "initial_list_price_eur"], PRODUCT_COLUMNS)
+    return latest_row(stg_products, "product_id", ["loaded_at", "initial_list_price_eur"], columns or PRODUCT_COLUMNS)
 
 
-def store_rows(stg_stores: DataFrame) -> DataFrame:
+def store_rows(stg_stores: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per store_id the row with the latest load time, then the latest opening date."""
-    return latest_row(stg_stores, "store_id", ["loaded_at", "opened_date"], STORE_COLUMNS)
+    return latest_row(stg_stores, "store_id", ["loaded_at", "opened_date"], columns or STORE_COLUMNS)
