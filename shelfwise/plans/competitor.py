@@ -39,6 +39,12 @@ def competitor_price_gap(spark: SparkSession, folder: str) -> DataFrame:
     return price_gaps(Warehouse(spark, folder))
 
 
+def competitor_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly competitor price index against own shelf prices per category, 100 = parity."""
+    w = Warehouse(spark, folder)
+    return competitor.competitor_price_index(price_gaps(w), w.product_rows)
+
+
 def competitor_bias_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Median and mean quote-to-list ratio per competitor."""
     w = Warehouse(spark, folder)
