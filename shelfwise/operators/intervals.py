@@ -158,7 +158,8 @@ def stand_in_changes(built: DataFrame) -> DataFrame:
                         F.row_number().over(order).alias("n"))
     return rows.where(F.col("n") > 1).select(
         "product_id", "valid_from",
-        F.round((F.col("list_price_eur") / F.col("prev") - F.lit(1)) * F.lit(100), 2).alias("pct"))
+        F.when(F.col("prev") != 0,
+               F.round((F.col("list_price_eur") / F.col("prev") - F.lit(1)) * F.lit(100), 2)).alias("pct"))
 
 
 def snapshot_prices(history: DataFrame, observed: DataFrame, as_of: dt.date) -> DataFrame:

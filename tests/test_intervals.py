@@ -145,3 +145,11 @@ def test_shelf_price_rounds_exact_half_up(spark):
     assert got == [("2024-07-07", True, Decimal("15.00"), Decimal("8.42")),
                    ("2024-07-08", False, Decimal("0.00"), Decimal("9.90"))]
     assert df.where(F.col("shelf_price_eur").isNull()).count() == 0
+
+
+def test_change_from_a_zero_price_has_no_percentage(spark):
+    built = intervals.build_price_history(history(spark, [("P1", "0.00", "2024-07-01", "2024-07-31"),
+                                                          ("P1", "1.00", "2024-08-01", "9999-12-31"),
+                                                          ("P1", "1.10", "2024-09-01", "9999-12-31")]))
+    got = {str(r.valid_from): r.pct for r in intervals.stand_in_changes(built).collect()}
+    assert got == {"2024-08-01": None, "2024-09-01": Decimal("10.00")}
