@@ -105,3 +105,22 @@ def test_staging_plans_are_narrow(spark, sf001):
     for name in staging.STAGING:
         plan = w.staged(name)._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_publish_registers_views_then_tables_and_replaces_them(spark, sf0001, scratch):
+    from shelfwise.plans import staging as plans
+    from shelfwise.plans.tables import Warehouse
+    w = Warehouse(spark, sf0001)
+    views = {r.name: (r.kind, r.row_count) for r in plans.publish(spark, sf0001).collect()}
+    assert set(views) == set(staging.STAGING) and {k for k, _ in views.values()} == {"view"}
+    for name, (_, n) in views.items():
+        assert spark.table(name).count() == n == w.staged(name).count()
+    tables = {r.name: (r.kind, r.row_count) for r in plans.publish(spark, sf0001, "table", scratch).collect()}
+    assert {k: n for k, (_, n) in tables.items()} == {k: n for k, (_, n) in views.items()}
+    assert {k for k, _ in tables.values()} == {"table"}
+    again = {r.name: r.row_count for r in plans.publish(spark, sf0001, "table", scratch).collect()}
+    assert again == {k: n for k, (_, n) in views.items()}
+    got = spark.table("stg_pos_sales")
+    assert got.exceptAll(w.staged("stg_pos_sales")).count() == 0 and w.staged("stg_pos_sales").exceptAll(got).count() == 0
+    with pytest.raises(ValueError):
+        plans.publish(spark, sf0001, "materialized view")
