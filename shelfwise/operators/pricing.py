@@ -85,3 +85,22 @@ def price_change_impact(events: DataFrame, sales: DataFrame, window: int = 28) -
                 F.coalesce(after, F.lit(0)).cast("bigint").alias("units_after")))
     return out.withColumn("unit_ratio", F.when(F.col("units_before") != 0,
                                                F.col("units_after") / F.col("units_before")))
+
+
+def price_change_elasticity(impact: DataFrame, product_rows: DataFrame) -> DataFrame:
+    """Arc elasticity of each list-price change from the units sold around it.
+
+    ``impact`` is the output of :func:`price_change_impact` (units in equal
+    windows before and from each change). The elasticity is
+    ln(units after / units before) / ln(new price / old price), null when
+    either window sold no positive total or the price ratio is not positive
+    or equals 1. Each change is one natural experiment on its product, a
+    check on the regression slope of :func:`estimate_elasticity` that needs
+    no model. The category comes from the current product row.
+    """
+    ratio = F.lit(1.0) + F.col("pct_change") / F.lit(100.0)
+    defined = ((F.col("units_before") > 0) & (F.col("units_after") > 0) & (ratio > 0) & (ratio != 1.0))
+    elasticity = F.when(defined, F.ln(F.col("units_after") / F.col("units_before")) / F.ln(ratio))
+    named = impact.join(product_rows.select("product_id", "category"), "product_id", "left")
+    return named.select("product_id", "category", "change_date", "pct_change", "units_before", "units_after",
+                        elasticity.alias("elasticity"))

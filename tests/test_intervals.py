@@ -153,3 +153,19 @@ def test_change_from_a_zero_price_has_no_percentage(spark):
                                                           ("P1", "1.10", "2024-09-01", "9999-12-31")]))
     got = {str(r.valid_from): r.pct for r in intervals.stand_in_changes(built).collect()}
     assert got == {"2024-08-01": None, "2024-09-01": Decimal("10.00")}
+
+
+def test_price_change_elasticity_recovers_a_planted_response(spark):
+    from shelfwise.operators import pricing
+    built = intervals.build_price_history(history(spark, [
+        ("P1", "2.00", "2024-07-01", "2024-07-31"), ("P1", "2.20", "2024-08-01", "9999-12-31"),
+        ("P2", "3.00", "2024-07-01", "2024-07-31"), ("P2", "2.70", "2024-08-01", "9999-12-31")]))
+    s = sales(spark, [("2024-07-20", "S1", "P1", "121", "2.00", "0"), ("2024-08-05", "S1", "P1", "60", "2.20", "0"),
+                      ("2024-08-06", "S2", "P1", "40", "2.20", "0"), ("2024-09-30", "S1", "P1", "500", "2.20", "0"),
+                      ("2024-07-25", "S1", "P2", "10", "3.00", "0"), ("2024-08-02", "S1", "P2", None, "2.70", "0")])
+    impact = pricing.price_change_impact(intervals.price_change_events(built), s)
+    prods = spark.createDataFrame([("P1", "Bier")], "product_id string, category string")
+    got = {r.product_id: r for r in pricing.price_change_elasticity(impact, prods).collect()}
+    assert (got["P1"].units_before, got["P1"].units_after, got["P1"].category) == (121, 100, "Bier")
+    assert abs(got["P1"].elasticity + 2.0) < 1e-12
+    assert got["P2"].units_after == 0 and got["P2"].elasticity is None and got["P2"].category is None
