@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import manifest, quality, reconcile
 from shelfwise.operators.staging import STAGING
 from shelfwise.plans.tables import Warehouse
+from shelfwise.session import shared_dir
 from shelfwise.sources import files, ingest
 from shelfwise.sources.raw import RAW_TABLES, table_path
 from shelfwise.streaming import incremental
@@ -36,7 +37,8 @@ def refresh_landing_to_staging(spark: SparkSession, landing: str, raw: str, tabl
     """
     before = manifest.ingest_summary(storage_listing(spark, landing, raw)).select(
         F.lit("pending_files").alias("step"), F.col("folder").alias("item"), F.col("files_new").alias("value"))
-    before = spark.createDataFrame(before.collect(), before.schema)
+    shared_dir(spark)
+    before = before.checkpoint()
     ingest.ingest_master_files(spark, landing, raw)
     ingest.ingest_sales_by_month(spark, landing, raw)
     ingest.ingest_feed_documents(spark, landing, raw)

@@ -153,3 +153,40 @@ def test_json_document_scan_rejects_truncated_file(spark, scratch):
     write(f"{scratch}/w/weather.json", '{"daily": {"time": ["2024-07-01"]')
     with pytest.raises((PySparkException, Py4JJavaError)):
         files.scan_json_documents(spark, f"{scratch}/w/weather.json", scratch).collect()
+
+
+def test_refresh_chain_takes_new_sales_once(spark, scratch):
+    """A tiny landing tree made up for the test: four masters, one monthly sales file, two documents."""
+    import json
+    import os
+    from shelfwise.constants import REGIONS, STORE_FORMATS
+    from shelfwise.plans.refresh import refresh_landing_to_staging
+    landing = os.path.join(scratch, "landing")
+    texts = {
+        "master/products.csv": "product_id,ean,product_name,category,brand,unit_size,unit_cost,initial_list_price\n"
+                               "P0000001,4000000000001,Pils,Bier,Brand,0.5l,0.40,0.99\n",
+        "master/stores.csv": "store_id,store_name,city,region,store_format,opened_date\n"
+                             f"S001,Store 1,City,{REGIONS[0]},{STORE_FORMATS[0]},2020-01-01\n",
+        "master/price_history.csv": "product_id,list_price,valid_from,valid_to\nP0000001,0.99,2024-07-01,9999-12-31\n",
+        "master/promotions.csv": "promo_id,product_id,start_date,end_date,discount_pct\n"
+                                 "PR000000001,P0000001,2024-07-01,2024-07-07,10\n",
+        "sales/north/pos_sales_2024_07.csv": "sale_date,store_id,product_id,units_sold,unit_price,promo_flag\n"
+                                             "2024-07-01,S001,P0000001,3,0.89,1\n2024-07-08,S001,P0000001,2,0.99,0\n",
+        "competitor/prices_2024_07.json": json.dumps({"source": "feed", "records": [
+            {"competitor": "A", "ean": "4000000000001", "price": 1.01, "observed_at": "2024-07-01"}]}),
+        "weather/weather.json": json.dumps({"daily": {"time": ["2024-07-01"], "temperature_2m_max": [25.0],
+                                                      "temperature_2m_min": [14.5], "precipitation_sum": [0.0]}}),
+    }
+    for name, text in texts.items():
+        os.makedirs(os.path.dirname(os.path.join(landing, name)), exist_ok=True)
+        with open(os.path.join(landing, name), "w") as f:
+            f.write(text)
+    args = [os.path.join(scratch, d) for d in ("raw", "tables", "checkpoints")]
+    first = {(r.step, r.item): r.value for r in refresh_landing_to_staging(spark, landing, *args).collect()}
+    again = {(r.step, r.item): r.value for r in refresh_landing_to_staging(spark, landing, *args).collect()}
+    assert first[("pending_files", "sales")] == 1 and again.get(("pending_files", "sales"), 0) == 0
+    for summary in (first, again):
+        assert summary[("raw_rows", "RAW_POS_SALES")] == 2
+        assert summary[("raw_rows", "RAW_PRODUCTS")] == 1 and summary[("raw_rows", "RAW_WEATHER")] == 1
+        assert len([k for k in summary if k[0] == "rule_failures"]) == 34
+        assert {k: v for k, v in summary.items() if k[0] == "rule_failures" and v} == {}
