@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
+class Prefixes:
+    """For each prefix of some bytes: its last token (-1 for the empty prefix), and the search state there."""
+
+    def __init__(self) -> None:
+        self.last, self.states = [-1], [0]
+
+    def cut(self, length: int) -> Prefixes:
+        """Keep the entries of the first ``length`` bytes."""
+        del self.last[length + 1:], self.states[length + 1:]
+        return self
+
+
 class BytePairEncoder:
     """Encodes by the last token of each prefix.
 
@@ -28,50 +40,104 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
-        self.longest = max(map(len, ranks))
-        self.stays: dict[tuple[int, int], bool] = {}
+        self.lengths = {i: len(token) for token, i in ranks.items()}
+        self.starts = {token[:i] for token in ranks for i in range(len(token) + 1)}
+        self.states, self.numbers, self.ending, self.follow = [b""], {b"": 0}, [[]], {}
+        self.ends: dict[int, tuple[list, list] | None] = {}
+        self.stays: dict[int, bool] = {}
+
+    def edges(self, token: int) -> tuple[list, list] | None:
+        """How a token's first and last part grow while its bytes are merged by rank.
 
-    def merge(self, data: bytes) -> list[int]:
-        """Encode a few bytes by merging the neighbours of lowest rank until none can be merged."""
-        parts = [data[i:i + 1] for i in range(len(data))]
+        Each list holds ``(part, rank)``: the part at that end, and the rank of the merge that takes it up. None
+        for a token that its own bytes do not merge into.
+        """
+        data, end = self.tokens[token], len(self.ranks)
+        parts, first, last = [data[i:i + 1] for i in range(len(data))], [], []
         while len(parts) > 1:
-            ranked = [(self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, i = min(ranked)
-            if rank == len(self.ranks):
-                break
+            rank, i = min((self.ranks.get(a + b, end), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == end:
+                return None
+            if i == 0:
+                first.append((parts[0], rank))
+            if i == len(parts) - 2:
+                last.append((parts[-1], rank))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
+        return [*first, (data, end)], [*last, (data, end)]
 
-    def stays_apart(self, pair: tuple[int, int]) -> bool:
-        before, token = pair
-        own = [token] if before < 0 else [before, token]
-        self.stays[pair] = found = self.merge(b"".join(self.tokens[t] for t in own)) == own
-        return found
+    def stays_apart(self, before: int, token: int) -> bool:
+        """Whether two neighbouring tokens stay as they are when their bytes are merged together.
 
-    def extend(self, last: list[int], data: bytes) -> list[int]:
-        """Extend the table ``last`` (last token per prefix, -1 for the empty one) to all of ``data``."""
-        ranks, stays, longest = self.ranks, self.stays, self.longest
-        for end in range(len(last), len(data) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ranks.get(data[start:end])
-                if token is not None:
-                    pair = last[start], token
-                    if stays[pair] if pair in stays else self.stays_apart(pair):
-                        last.append(token)
-                        break
-        return last
-
-    def walk_back(self, last: list[int]) -> list[int]:
-        """The encoding that a table of last tokens describes."""
+        Merges happen in order of rank, so both ends at the border grow on two known timetables. The border
+        falls when the parts that meet there merge before either is taken up by its own token; of equal
+        ranks the merge further left comes first.
+        """
+        for own in (before, token):
+            if own >= 0 and own not in self.ends:
+                self.ends[own] = self.edges(own)
+        left, right = self.ends.get(before), self.ends[token]
+        apart = right is not None and (before < 0 or left is not None)
+        if apart and before >= 0:
+            i = j = 0
+            while True:
+                (a, a_until), (b, b_until) = left[1][i], right[0][j]
+                rank = self.ranks.get(a + b)
+                if rank is not None and rank < a_until and rank <= b_until:
+                    apart = False
+                    break
+                if i == len(left[1]) - 1 and j == len(right[0]) - 1:
+                    break
+                if a_until <= b_until:
+                    i += 1
+                else:
+                    j += 1
+        self.stays[before << 20 | token] = apart
+        return apart
+
+    def step(self, state: int, byte: int) -> int:
+        """The longest start of any token that ends here, one byte further on; found once and remembered."""
+        start = self.states[state] + bytes([byte])
+        while start not in self.starts:
+            start = start[1:]
+        if start not in self.numbers:
+            self.numbers[start] = len(self.states)
+            self.states.append(start)
+            ends = [start[i:] for i in range(len(start))]
+            self.ending.append([(self.ranks[e], -len(e) - 1) for e in ends if e in self.ranks])
+        self.follow[state << 8 | byte] = self.numbers[start]
+        return self.numbers[start]
+
+    def extend(self, table: Prefixes, data: bytes) -> Prefixes:
+        """Extend the table of the prefixes of ``data`` to all of them."""
+        follow, ending, known = self.follow.get, self.ending, self.stays.get
+        last, state = table.last, table.states[-1]
+        for byte in data[len(last) - 1:]:
+            after = follow(state << 8 | byte)
+            state = self.step(state, byte) if after is None else after
+            last.append(-1)
+            for token, back in ending[state]:
+                pair = last[back] << 20 | token
+                apart = known(pair)
+                if apart or apart is None and self.stays_apart(last[back], token):
+                    last[-1] = token
+                    break
+            table.states.append(state)
+        return table
+
+    def walk_back(self, table: Prefixes) -> list[int]:
+        """The encoding that a table describes."""
+        last, lengths = table.last, self.lengths
         found, end = [], len(last) - 1
         while end:
-            found.append(last[end])
-            end -= len(self.tokens[last[end]])
-        return found[::-1]
+            token = last[end]
+            found.append(token)
+            end -= lengths[token]
+        found.reverse()
+        return found
 
     def encode_piece(self, data: bytes) -> list[int]:
         whole = self.ranks.get(data)
-        return [whole] if whole is not None else self.walk_back(self.extend([-1], data))
+        return [whole] if whole is not None else self.walk_back(self.extend(Prefixes(), data))
 
 
 class EncodedText:
@@ -101,11 +167,11 @@ class EncodedText:
             if match.start() >= start + len(new) and match.start() - shift in borders:
                 rest = borders[match.start() - shift]
                 break
-            data, table = match.group().encode(), [-1]
+            data, table = match.group().encode(), Prefixes()
             if not starts and first < len(ends):
                 before = old[at:ends[first]].encode()
                 same = len(os.path.commonprefix([before, data]))
-                table = self.tables[first][:same + 1]
+                table = self.tables[first].cut(same)
             starts.append(match.start())
             tables.append(self.encoder.extend(table, data))
         self.starts[first:] = starts + [s + shift for s in self.starts[rest:]]
@@ -117,19 +183,27 @@ class EncodedText:
 
 
 class PieceCache(dict):
-    """Packed ids of pieces met before; emptied when it holds ``limit`` pieces."""
+    """Packed ids by piece; emptied before it would hold more than ``limit`` pieces."""
 
     def __init__(self, encoder: BytePairEncoder, limit: int = 400_000) -> None:
         super().__init__()
         self.encoder, self.limit = encoder, limit
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("I", self.encoder.encode_piece(piece.encode())).tobytes()
-        if len(piece) <= 32:
-            if len(self) >= self.limit:
-                self.clear()
-            self[piece] = packed
-        return packed
+    def learn(self, pieces: set[str]) -> None:
+        """Encode new pieces in sorted order, so that each goes on from the prefix it shares with the last."""
+        if len(self) + len(pieces) > self.limit:
+            self.clear()
+        new = sorted(pieces.difference(self))
+        if not new:
+            return
+        data = [piece.encode() for piece in new]
+        heads = np.array([b"", *data], dtype="S16").view(np.uint8).reshape(-1, 16)
+        same = np.logical_and.accumulate((heads[1:] == heads[:-1]) & (heads[1:] != 0), axis=1).sum(axis=1).tolist()
+        extend, walk_back, whole, table = self.encoder.extend, self.encoder.walk_back, self.encoder.ranks.get, Prefixes()
+        for piece, own, shared in zip(new, data, same):
+            extend(table.cut(shared), own)
+            token = whole(own)
+            self[piece] = array("I", walk_back(table) if token is None else (token,)).tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -138,26 +212,29 @@ def load_encoder(path: str) -> BytePairEncoder:
         return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
 
-def encode_batches(batches: Iterable[pa.RecordBatch], ranks: str, batch_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
-    """Encode and decode texts, in batches of about ``batch_bytes`` bytes of ids."""
+def encode_batches(batches: Iterable[pa.RecordBatch], ranks: str, chunk: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Encode and decode texts, about ``chunk`` characters at a time."""
     encoder = load_encoder(ranks if os.path.isabs(ranks) else os.path.join(os.environ["TOKENIZER_DIR"], ranks))
-    lookup, split, token = PieceCache(encoder).__getitem__, SPLIT.findall, encoder.tokens.__getitem__
-
-    def packed(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [(), (), ()]
-        return pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())],
+    cache, token = PieceCache(encoder), encoder.tokens.__getitem__
+
+    def encoded(docs: list, texts: list[str]) -> pa.RecordBatch:
+        pieces = [SPLIT.findall(text) for text in texts]
+        cache.learn(set().union(*pieces))
+        ids = [b"".join(map(cache.__getitem__, own)) for own in pieces]
+        decoded = [b"".join(map(token, np.frombuffer(packed, "<u4").tolist())) for packed in ids]
+        return pa.record_batch([pa.array(docs, pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
                                names=["doc_id", "ids", "decoded"])
 
-    rows, size = [], 0
+    docs, texts, size = [], [], 0
     for batch in batches:
         for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = b"".join(map(lookup, split(text.as_py() or "")))
-            rows.append((doc, ids, b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))))
-            size += len(ids)
-            if size >= batch_bytes:
-                yield packed(rows)
-                rows, size = [], 0
-    yield packed(rows)
+            docs.append(doc)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= chunk:
+                yield encoded(docs, texts)
+                docs, texts, size = [], [], 0
+    yield encoded(docs, texts)
 
 
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
