@@ -72,11 +72,12 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def shingles(text: str | None, width: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of a text's word windows, ASCII capitals lower-cased.
+def shingles(data: np.ndarray, width: int = 5) -> np.ndarray:
+    """Sorted distinct hashes of the word windows in UTF-8 bytes, ASCII capitals lower-cased.
 
     A text with fewer words than ``width`` counts as one window; one without words has none.
     """
-    data = LOWER_ASCII[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)]
+    data = LOWER_ASCII[data]
     words = word_hashes(data, *word_bounds(data))
-    return np.unique(window_hashes(words, min(width, max(1, len(words)))))
+    found = np.sort(window_hashes(words, min(width, max(1, len(words)))))
+    return found[np.r_[True, found[1:] != found[:-1]]] if len(found) else found
