@@ -159,9 +159,10 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, keep_first: bool = False)
     ordered = lines.repartitionByRange("k1", "k2", "doc", "content").sortWithinPartitions("k1", "k2", "doc", "content", "position")
     found = stored(ordered.mapInArrow(lambda rows: stream_repeats(rows, min_docs), LINE + ", decided boolean, part_docs long"), "lines")
     where = F.struct("doc", "content", "position")
+    # Two rows per partition at most, so the table of parts is small whatever the corpus.
     parts = (found.where("part_docs is not null").groupBy("k1", "k2")
              .agg(F.sum("part_docs").alias("docs"), F.min(where).alias("first")))
-    repeats = found.where("part_docs is null").join(parts, ["k1", "k2"], "left").where(F.col("decided") | (F.col("docs") >= min_docs))
+    repeats = found.where("part_docs is null").join(F.broadcast(parts), ["k1", "k2"], "left").where(F.col("decided") | (F.col("docs") >= min_docs))
     if keep_first:
         inner_first = found.where("part_docs is null").groupBy("k1", "k2").agg(F.min(where).alias("inner_first"))
         repeats = repeats.join(inner_first, ["k1", "k2"]).where(where != F.coalesce("first", "inner_first"))
