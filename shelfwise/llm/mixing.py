@@ -16,7 +16,7 @@ DP_BUDGET = 1 << 14
 def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many items of each size to take so that their sizes add up to ``budget``, or just below it.
 
-    Every size first gives its proportional share. What is left is filled from the longest size down until
+    Every size first gives its proportional share of all but the last ``DP_BUDGET / 2``. What is left is filled from the longest size down until
     ``DP_BUDGET`` or less remains, and a bounded-knapsack table over that remainder finds the best sum. The
     table is a bit set of reachable sums; the sets after each group of items lead back to the choice.
     """
@@ -25,7 +25,8 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     total = int((sizes * counts).sum())
     if not total or budget <= 0:
         return taken
-    taken[usable] = [int(c) * budget // total for c in counts[usable]]
+    shared = max(0, budget - DP_BUDGET // 2)
+    taken[usable] = [int(c) * shared // total for c in counts[usable]]
     taken = np.minimum(taken, counts)
     left = budget - int((sizes * taken).sum())
     longest_first = [i for i in np.argsort(-sizes) if usable[i]]
@@ -82,7 +83,7 @@ def fit_lengths(lengths: DataFrame) -> DataFrame:
         sizes, counts = rows["size"].to_numpy(), rows["n"].to_numpy()
         whole, budget = int(rows["source_size"].iloc[0]), int(round(rows["target"].iloc[0]))
         copies = budget // whole if whole else 0
-        return rows.assign(copies=copies, extra=fill_budget(sizes, counts, budget - copies * whole))
+        return rows.assign(copies=np.where(sizes > 0, copies, 0), extra=fill_budget(sizes, counts, budget - copies * whole))
 
     schema = "source string, source_size long, target double, size long, n long, copies long, extra long"
     return lengths.groupBy("source").applyInPandas(lambda rows: fit(rows), schema)
