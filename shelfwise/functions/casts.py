@@ -36,12 +36,26 @@ def to_day(c: Column | str) -> Column:
     cast itself rejects impossible dates such as 2024-02-30.
     """
     c = col_of(c)
-    shaped = (F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
+    shaped = ((F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
+              & (F.translate(c, "0123456789", "") == "--"))
     return (F.when(c.isNull(), F.lit(None).cast("date"))
             .when(shaped, c.cast("date"))
             .otherwise(F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), c)).cast("date")))
 
 
+def valid_json(text: Column) -> Column:
+    """The text itself when it is exactly one JSON document; otherwise the job fails.
+
+    The parser stops after a first document, so the text is also tried as the only element of an array and
+    as a member of an object: text after the document breaks one of them.
+    """
+    inside = F.concat(F.lit("["), text, F.lit("]"))
+    one = (F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+           & F.try_parse_json(inside).isNotNull() & (F.json_array_length(inside) == 1))
+    return F.when(text.isNull() | one, text).otherwise(
+        F.raise_error(F.concat(F.lit("not a single valid JSON document: "), F.substring(text, 1, 80))))
+
+
 def is_promo(flag: Column | str) -> Column:
     """A promotion flag read as a one-digit number equals 1 (``1.0`` too; ``2`` is false)."""
     return to_decimal(flag, 1, 0) == F.lit(1)

@@ -49,7 +49,3 @@ def mondays_between(start: Column, end: Column) -> Column:
 def gauss(x: Column, width: float) -> Column:
     """exp(-(x / width)^2 / 2)."""
     return F.exp(-F.pow(x / F.lit(width), 2) / F.lit(2.0))
-
-
-def day_of_year(c: Column) -> Column:
-    return F.dayofyear(c)

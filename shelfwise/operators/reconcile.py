@@ -7,7 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import month_start
+
+
+def first_loads(rows: DataFrame) -> DataFrame:
+    """Staged rows without those that a later load of the same source file repeats."""
+    first = rows.groupBy(F.col("source_file").alias("file")).agg(F.min("loaded_at").alias("first_loaded_at"))
+    kept = rows.join(first, F.col("source_file").eqNullSafe(F.col("file")))
+    return kept.where(F.col("loaded_at").eqNullSafe(F.col("first_loaded_at"))).select(*rows.columns)
 
 
 def reconcile_raw_counts(raw_tables: dict[str, DataFrame]) -> DataFrame:
@@ -69,7 +75,3 @@ def repeated_loads(raw_sales: DataFrame) -> DataFrame:
             .where(F.col("loads") > 1)
             .select("source_file", "loaded_at", "row_count",
                     F.row_number().over(ordered).cast("int").alias("load_number")))
-
-
-def month_of(c: str) -> F.Column:
-    return month_start(F.col(c))

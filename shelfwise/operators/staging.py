@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.casts import (duration_days, is_current, is_promo, revenue, to_day,
+from shelfwise.functions.casts import (valid_json, duration_days, is_current, is_promo, revenue, to_day,
                                        to_decimal, to_money)
 
 def lineage_out() -> list:
@@ -85,7 +85,7 @@ def flatten_records(raw: DataFrame) -> DataFrame:
     A missing, null or empty array gives no row; a document that is not valid
     JSON fails the job.
     """
-    doc = F.from_json("raw_json", COMPETITOR_DOCUMENT, STRICT_JSON)
+    doc = F.from_json(valid_json(F.col("raw_json")), COMPETITOR_DOCUMENT, STRICT_JSON)
     return (raw.select(doc.alias("doc"), "_source_file", "_loaded_at")
             .select(F.col("doc.source").alias("feed_source"), F.explode("doc.records").alias("r"),
                     "_source_file", "_loaded_at"))

@@ -91,7 +91,7 @@ def forecast_daily_demand(spark: SparkSession, folder: str, as_of=None, weeks: i
     """
     import datetime as dt
     w = Warehouse(spark, folder)
-    sales = w.sales
+    sales = w.sales_once
     if as_of is None:
         as_of = sales.agg(F.max("sale_date")).first()[0]
     else:
@@ -100,7 +100,7 @@ def forecast_daily_demand(spark: SparkSession, folder: str, as_of=None, weeks: i
     shelf = intervals.daily_shelf_price(w.products, w.price_history, w.promotions, start, end)
     levels = demand.product_day_demand(shelf, w.product_rows)
     future = levels.where(F.col("day") > F.lit(as_of))
-    return demand.forecast_daily_demand(pairs(w), sales, levels, future, start, as_of)
+    return demand.forecast_daily_demand(demand.assortment(sales, w.products), sales, levels, future, start, as_of)
 
 
 def fit_demand_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,16 +111,16 @@ def fit_demand_model(spark: SparkSession, folder: str) -> DataFrame:
     (category null, key the store id).
     """
     w = Warehouse(spark, folder)
-    el = fitting.estimate_elasticity(w.sales, w.product_rows)
-    se = fitting.fit_seasonality(w.sales, w.product_rows)
-    wd = fitting.weekday_index(w.sales, w.product_rows)
-    boost = fitting.promo_boost(w.sales, w.product_rows, el)
-    carried = pairs(w)
-    factors = fitting.store_size_factors(spark, fitting.store_product_units(w.sales, carried))
+    el = fitting.estimate_elasticity(w.sales_once, w.product_rows)
+    se = fitting.fit_seasonality(w.sales_once, w.product_rows)
+    wd = fitting.weekday_index(w.sales_once, w.product_rows)
+    boost = fitting.promo_boost(w.sales_once, w.product_rows, el)
+    carried = demand.assortment(w.sales_once, w.products)
+    factors = fitting.store_size_factors(spark, fitting.store_product_units(w.sales_once, carried))
     params = (el.select("category", "elasticity").join(se.select("category", "summer_amp", "winter_amp"), "category", "full")
               .join(boost.select("category", "promo_boost"), "category", "left"))
     base = fitting.base_demand(shelf_prices(w), w.product_rows, carried, factors, params,
-                               wd.where(F.col("index").isNotNull()), w.sales)
+                               wd.where(F.col("index").isNotNull()), w.sales_once)
 
     def long(df, parameter, value, key=None):
         return df.select("category", F.lit(parameter).alias("parameter"),

@@ -30,7 +30,7 @@ windows AS (
     SELECT c.product_id, c.change_date, c.pct_change,
            coalesce(sum(s.units_sold) FILTER (WHERE s.sale_date BETWEEN c.change_date - 28 AND c.change_date - 1), 0) AS before,
            coalesce(sum(s.units_sold) FILTER (WHERE s.sale_date BETWEEN c.change_date AND c.change_date + 27), 0) AS after
-    FROM moves c LEFT JOIN stg_pos_sales s ON s.product_id = c.product_id
+    FROM moves c LEFT JOIN (SELECT * FROM stg_pos_sales QUALIFY loaded_at IS NOT DISTINCT FROM min(loaded_at) OVER (PARTITION BY source_file)) s ON s.product_id = c.product_id
      AND s.sale_date BETWEEN c.change_date - 28 AND c.change_date + 27
     GROUP BY c.product_id, c.change_date, c.pct_change
 ),

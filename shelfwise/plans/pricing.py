@@ -118,4 +118,5 @@ def price_change_impact(spark: SparkSession, folder: str, window: int = 28) -> D
 def price_change_elasticity(spark: SparkSession, folder: str, window: int = 28) -> DataFrame:
     """Arc elasticity of units per list-price change, from the weeks before and after it."""
     w = Warehouse(spark, folder)
-    return pricing.price_change_elasticity(price_change_impact(spark, folder, window), w.product_rows)
+    events = intervals.price_change_events(intervals.build_price_history(w.price_history))
+    return pricing.price_change_elasticity(pricing.price_change_impact(events, w.sales_once, window), w.product_rows)

@@ -29,18 +29,20 @@ def refresh_landing_to_staging(spark: SparkSession, landing: str, raw: str, tabl
     """Convert landed files, load the raw tables, stage, test and reconcile.
 
     Masters and documents are converted and reloaded whole on every run
-    (they are replaced in place upstream); monthly sales files are converted
-    by month and taken into the raw sales table incrementally, so a rerun
+    (they are replaced in place upstream); monthly sales files not converted
+    before are converted by month and taken into the raw sales table incrementally, so a rerun
     without new files adds no sales row. Returns a summary with one row per
     (step, item): pending landing files per folder before the run, rows per
     raw table after it, and failures per declared quality rule.
     """
-    before = manifest.ingest_summary(storage_listing(spark, landing, raw)).select(
+    listing = storage_listing(spark, landing, raw)
+    new = {row.path.removeprefix("landing/") for row in manifest.pending_landing_files(listing).select("path").collect()}
+    before = manifest.ingest_summary(listing).select(
         F.lit("pending_files").alias("step"), F.col("folder").alias("item"), F.col("files_new").alias("value"))
     shared_dir(spark)
     before = before.checkpoint()
     ingest.ingest_master_files(spark, landing, raw)
-    ingest.ingest_sales_by_month(spark, landing, raw)
+    ingest.ingest_sales_by_month(spark, landing, raw, only=new)
     ingest.ingest_feed_documents(spark, landing, raw)
     batch_tables = [t for t in RAW_TABLES if t != "raw_pos_sales"]
     for table in batch_tables:

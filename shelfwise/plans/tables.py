@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import dimensions, staging
+from shelfwise.operators import dimensions, reconcile, staging
 from shelfwise.sources.raw import read_file_listing, read_raw
 
 
@@ -51,6 +51,11 @@ class Warehouse:
     def sales(self) -> DataFrame:
         return self.staged("stg_pos_sales")
 
+    @cached_property
+    def sales_once(self) -> DataFrame:
+        """Sales with each file's first load only, for fits that a repeated load would distort."""
+        return reconcile.first_loads(self.sales)
+
     @cached_property
     def quotes(self) -> DataFrame:
         return self.staged("stg_competitor_prices")

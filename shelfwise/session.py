@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -48,14 +48,18 @@ def apply_settings(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and lineage cuts.
 
-    It is the folder named by ``spark.checkpoint.dir``. Only when the
-    session names none (a local session) a fresh local folder is taken and
-    registered as the checkpoint folder.
+    It is the folder named by ``spark.checkpoint.dir``. Where a local session
+    names none, a fresh local folder is taken and registered as the
+    checkpoint folder; on a cluster, whose machines could not read it, this
+    is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {master} share")
         configured = tempfile.mkdtemp(prefix="shelfwise-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -66,16 +70,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/shelfwise/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme, for helpers that touch the local file system."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local(uri: str) -> bool:
-    return uri.startswith("/") or uri.startswith("file:") or os.path.isabs(uri)

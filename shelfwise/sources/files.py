@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.functions.casts import valid_json
 from shelfwise.sources import storage
 from shelfwise.sources.writers import relative_path
 
@@ -57,13 +57,6 @@ def scan_json_documents(spark: SparkSession, paths: str | list[str], root: str)
     return docs.select(valid_json(F.col("raw_json")).alias("raw_json"), "_source_file")
 
 
-def valid_json(text: F.Column) -> F.Column:
-    """The text itself when it is exactly one JSON document; otherwise the job fails."""
-    bad = text.isNotNull() & F.try_parse_json(text).isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit("not a single valid JSON document: "),
-                                              F.substring(text, 1, 80)))).otherwise(text)
-
-
 def scan_parquet_by_name(spark: SparkSession, paths: str | list[str], schema: T.StructType, root: str) -> DataFrame:
     """Parquet files read into ``schema``: columns match by name ignoring case, missing ones are null.
 
@@ -92,7 +85,7 @@ def matching_files(spark: SparkSession, root: str, prefix: str, pattern: str) ->
     regex = re.compile(pattern)
     base = f"{root.rstrip('/')}/{prefix.strip('/')}"
     found = [f"{prefix.strip('/')}/{e.path}" for e in storage.list_tree(spark, base)]
-    return sorted(p for p in found if regex.fullmatch(p))
+    return storage.readable(sorted(p for p in found if regex.fullmatch(p)))
 
 
 def scan_matching(spark: SparkSession, root: str, prefix: str, pattern: str, schema: T.StructType) -> DataFrame:
@@ -101,7 +94,3 @@ def scan_matching(spark: SparkSession, root: str, prefix: str, pattern: str, sch
     if not paths:
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("_source_file", T.StringType())]))
     return scan_parquet_by_name(spark, paths, schema, root)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

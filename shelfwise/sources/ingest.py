@@ -50,7 +50,8 @@ def ingest_master_files(spark: SparkSession, landing: str, raw: str, names: list
     row count and header names.
     """
     if names is None:
-        names = sorted("master/" + e.path for e in storage.list_tree(spark, f"{landing.rstrip('/')}/master", "*.csv"))
+        names = storage.readable(sorted(
+            "master/" + e.path for e in storage.list_tree(spark, f"{landing.rstrip('/')}/master", "*.csv")))
     results = []
     for name in names:
         df = files.scan_csv(spark, f"{landing.rstrip('/')}/{name}")
@@ -82,17 +83,19 @@ SALES_READ_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.Stru
                                  + business_schema("raw_pos_sales").fields)
 
 
-def ingest_sales_by_month(spark: SparkSession, landing: str, raw: str, folder: str = "sales") -> SalesIngest:
+def ingest_sales_by_month(spark: SparkSession, landing: str, raw: str, folder: str = "sales",
+                          only: set[str] | None = None) -> SalesIngest:
     """Convert monthly sales CSV files into Parquet partitioned by year and month from each file's name.
 
     Every folder below ``landing/<folder>`` is converted in one scan to the
     same folder below ``raw/<folder>``; rows keep the partition of their
     file even when their sale date belongs to another month. Badly named
     files are reported and skipped. Only the partitions present in the input
-    are replaced.
+    are replaced. With ``only``, other files (paths below ``landing``) are left out.
     """
     entries = storage.list_tree(spark, f"{landing.rstrip('/')}/{folder}", "*.csv")
-    accepted = [e for e in entries if SALES_FILE.match(e.path.rsplit("/", 1)[-1])]
+    accepted = [e for e in entries if SALES_FILE.match(e.path.rsplit("/", 1)[-1])
+                and (only is None or f"{folder}/{e.path}" in only)]
     rejected = sorted(f"{folder}/{e.path}" for e in entries if not SALES_FILE.match(e.path.rsplit("/", 1)[-1]))
     by_dir: dict[str, list[str]] = {}
     for e in accepted:
@@ -135,8 +138,8 @@ def ingest_feed_documents(spark: SparkSession, landing: str, raw: str,
     file fails the job) and written back unflattened. Returns one row per
     copied file with the copied document.
     """
-    names = sorted(f"{f}/{e.path}" for f in folders
-                   for e in storage.list_tree(spark, f"{landing.rstrip('/')}/{f}", name_glob))
+    names = storage.readable(sorted(f"{f}/{e.path}" for f in folders
+                                    for e in storage.list_tree(spark, f"{landing.rstrip('/')}/{f}", name_glob)))
     if not names:
         return spark.createDataFrame([], "source_file string, document string")
     docs = files.scan_json_documents(spark, [f"{landing.rstrip('/')}/{n}" for n in names], landing)

@@ -46,11 +46,7 @@ def mkdirs(spark: SparkSession, uri: str) -> None:
 
 
 def list_tree(spark: SparkSession, root: str, name_glob: str = "*") -> list[FileEntry]:
-    """Every file at any depth below ``root`` whose name matches the glob, empty files included.
-
-    Hidden bookkeeping files (names starting with ``_`` or ``.``) that Spark
-    writers leave are skipped, like Spark's own file index does.
-    """
+    """Every file at any depth below ``root`` whose name matches the glob, spelled as stored."""
     fs, path = filesystem(spark, root)
     if not fs.exists(path):
         return []
@@ -61,15 +57,21 @@ def list_tree(spark: SparkSession, root: str, name_glob: str = "*") -> list[File
         status = it.next()
         p = status.getPath()
         name = p.getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
         full = p.toString()
-        rel = urllib.parse.unquote(full[len(base):]) if full.startswith(base) else name
+        rel = full[len(base):] if full.startswith(base) else name
         if fnmatch.fnmatchcase(name, name_glob):
             entries.append(FileEntry(rel, int(status.getLen()), int(status.getModificationTime())))
     return entries
 
 
+def readable(paths: list[str]) -> list[str]:
+    """The same paths; fails if Spark's readers would pass over one because a name starts with ``_`` or ``.``."""
+    hidden = [p for p in paths if any(part.startswith(("_", ".")) for part in p.split("/"))]
+    if hidden:
+        raise ValueError(f"Spark does not read files or folders whose names start with _ or .: {hidden[:10]}")
+    return paths
+
+
 def rename(spark: SparkSession, src: str, dst: str, replace: bool = False) -> None:
     """Move ``src`` to ``dst``, creating parent folders; with ``replace`` an existing ``dst`` file is replaced."""
     fs, s = filesystem(spark, src)

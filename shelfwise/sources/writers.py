@@ -47,4 +47,4 @@ def relative_path(spark: SparkSession, root: str) -> F.Column:
     """The scanned file's path relative to ``root``, '/' separated and without %XX escapes."""
     base = storage.unescape_partition(storage.qualified(spark, root)).rstrip("/") + "/"
     decoded = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
-    return F.when(decoded.startswith(base), decoded.substr(F.lit(len(base) + 1), F.lit(1 << 20)))
+    return F.when(decoded.startswith(base), F.substr(decoded, F.lit(len(base) + 1)))

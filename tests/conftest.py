@@ -6,6 +6,7 @@ import pytest
 from shelfwise.session import build_session
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -24,18 +25,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
+def sf001(data_root) -> str:
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
+def sf0001(data_root) -> str:
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
+def odd(data_root) -> str:
+    return os.path.join(data_root, "odd")
 
 
 @pytest.fixture()
