@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.constants import HORIZON_END, HORIZON_START
-from shelfwise.operators import demand, fitting, intervals
+from shelfwise.operators import demand, fitting, intervals, stockouts
 from shelfwise.plans.pricing import shelf_prices
 from shelfwise.plans.tables import Warehouse
 
@@ -48,6 +48,12 @@ def expected_demand(spark: SparkSession, folder: str) -> DataFrame:
     return demand.expected_demand(demand.sized_assortment(pairs(w), w.store_rows), product_days(w))
 
 
+def find_stockouts(spark: SparkSession, folder: str, min_lost_units: float = 7.0) -> DataFrame:
+    """Runs of open days without a sale of a carried product although sales were expected, with the revenue lost."""
+    w = Warehouse(spark, folder)
+    return stockouts.find_stockouts(expected_demand(spark, folder), shelf_prices(w), w.sales, min_lost_units)
+
+
 def demand_baseline_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Actual against expected units per category and month."""
     w = Warehouse(spark, folder)
