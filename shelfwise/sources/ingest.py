@@ -8,6 +8,7 @@ source file (relative path) and one load time per load statement.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.sources import files, storage
-from shelfwise.sources.raw import BUSINESS_COLUMNS, DOCUMENT_TABLES, business_schema, table_path
+from shelfwise.sources import files, storage, versioned
+from shelfwise.sources.raw import (BUSINESS_COLUMNS, DOCUMENT_TABLES, RAW_TABLES, business_schema, raw_schema,
+                                   table_path)
 from shelfwise.sources.writers import relative_path, write_named_files
-from shelfwise.session import fresh_dir
 
 SALES_FILE = re.compile(r"^pos_sales_([0-9]{4})_(0[1-9]|1[0-2])\.csv$")
 
@@ -183,13 +184,26 @@ def load_raw_tables(spark: SparkSession, raw: str, tables_root: str,
     return loaded
 
 
-def reset_raw_tables(spark: SparkSession, tables_root: str) -> str:
-    """Start a fresh set of empty raw tables in a new folder and return it.
+def reset_raw_tables(spark: SparkSession, root: str) -> str:
+    """Replace the raw tables below ``root`` with empty ones and return the folder that holds them.
 
-    Earlier tables are left untouched; readers switch to the returned folder.
+    The tables and the progress of their incremental loads share one folder. A reset fills a new folder and
+    then makes it the current one, so a reset that fails midway leaves the earlier tables in use. Their files
+    stay for readers that still have them open.
     """
-    from shelfwise.sources.raw import RAW_TABLES, raw_schema
-    root = fresh_dir(spark, "raw-tables") if tables_root is None else tables_root
+    folder = f"{root.rstrip('/')}/tables-{uuid.uuid4().hex}"
     for table in RAW_TABLES:
-        spark.createDataFrame([], raw_schema(table)).write.mode("errorifexists").parquet(table_path(root, table))
-    return root
+        spark.createDataFrame([], raw_schema(table)).write.parquet(table_path(folder, table))
+    versioned.commit(spark, spark.createDataFrame([(folder,)], "folder string"), f"{root.rstrip('/')}/current")
+    return folder
+
+
+def current_raw_tables(spark: SparkSession, root: str) -> str:
+    """The folder that holds the raw tables below ``root``; the first call creates them empty."""
+    current = versioned.read_latest(spark, f"{root.rstrip('/')}/current")
+    return reset_raw_tables(spark, root) if current is None else current.first()["folder"]
+
+
+def progress_path(folder: str, table: str) -> str:
+    """Where the incremental load of a raw table keeps the list of files it has taken."""
+    return f"{folder.rstrip('/')}/progress/{table}"
