@@ -180,3 +180,12 @@ def test_word_statistics_and_bands(spark):
     assert rows[start + 60].base_failed and rows[start + 60].n_repeat_words == 180
     assert not rows[start + 61].base_failed and not rows[start + 61].kept
     assert (rows[6].n_words, rows[6].n_dup_lines, rows[8].word_chars) == (3, 1, 5)
+
+
+def test_copies_do_not_narrow_the_band_of_their_language(spark):
+    plain = [" ".join(words(80, i)) + "." for i in range(60)]
+    copied = [" ".join(words(80, 700)) + "."] * 90
+    rows = perplexity.judge_documents(corpus(spark, plain + copied)).collect()
+    assert len(rows) == 150
+    assert sum(r.kept for r in rows if r.doc_id < 60) >= 58
+    assert all(r.kept for r in rows if r.doc_id >= 60)
