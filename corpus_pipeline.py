@@ -29,8 +29,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that ten documents or more share."""
-    left = drop_repeated_lines(docs)
+    """Remove lines that ten documents or more share from all but the first, so one of many copies stays whole."""
+    left = drop_repeated_lines(docs, keep_first=True)
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

@@ -53,15 +53,16 @@ def stream_repeats(batches: Iterable[pa.RecordBatch], min_docs: int) -> Iterator
     The stream is sorted by key, document and position, and a document's lines of one key never straddle two
     partitions. Only lines of a key's first ``min_docs - 1`` documents are held back. The first and last key of
     a partition may go on in a neighbour, so these parts add a row of their own with ``part_docs``, and their
-    lines stay open (``decided`` false) until the parts are summed.
+    lines stay open (``decided`` false) until the parts are summed. ``leads`` marks lines of the first document
+    with the key in this partition.
     """
-    run, last_key, last_doc = None, None, None
+    run, last_key, last_doc, leading = None, None, None, False
 
     def rows(found: list[np.ndarray], decided: bool, part_docs: int | None = None) -> pa.RecordBatch:
-        table = np.concatenate(found) if found else np.empty((0, len(KEYS)), dtype=np.int64)
+        table = np.concatenate(found) if found else np.empty((0, len(KEYS) + 1), dtype=np.int64)
         arrays = [pa.array(table[:, i]) for i in range(4)] + [pa.array(table[:, i].astype(np.int32)) for i in (4, 5)]
-        return pa.record_batch([*arrays, pa.array([decided] * len(table), pa.bool_()),
-                                pa.array([part_docs] * len(table), pa.int64())], names=[*KEYS, "decided", "part_docs"])
+        return pa.record_batch([*arrays, pa.array(table[:, 6] > 0), pa.array([decided] * len(table), pa.bool_()),
+                                pa.array([part_docs] * len(table), pa.int64())], names=[*KEYS, "leads", "decided", "part_docs"])
 
     def close(run: Run, at_edge: bool) -> Iterator[pa.RecordBatch]:
         if run.at_edge or at_edge:
@@ -78,6 +79,9 @@ def stream_repeats(batches: Iterable[pa.RecordBatch], min_docs: int) -> Iterator
         new_doc = new_key | (table[:, 2:4] != before[:, 2:4]).any(axis=1)
         if last_key is None:
             new_key[0] = new_doc[0] = True
+        doc_starts = np.maximum.accumulate(np.where(new_doc, np.arange(len(table)), -1))
+        leads = np.where(doc_starts < 0, leading, new_key[doc_starts])
+        table, leading = np.column_stack([table, leads]), bool(leads[-1])
         starts = np.flatnonzero(new_key)
         docs = np.add.reduceat(new_doc.astype(np.int64), starts) if len(starts) else np.empty(0, np.int64)
         head = starts[0] if len(starts) else len(table)
@@ -149,23 +153,22 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 10, keep_first: bool = False)
     """``(doc, content, bitmap)`` for each document that loses lines found in ``min_docs`` documents or more.
 
     Line hashes are dealt out by range and sorted by document and position, so one pass over the stream sees
-    each key's first occurrence first and needs no table of keys. With ``keep_first`` that occurrence stays;
-    otherwise all go. A line held by a third of all documents spreads over as many tasks as its rows fill.
+    each key's first document first and needs no table of keys. With ``keep_first`` that document keeps its
+    lines, so one of several copies stays whole; otherwise all go. A line held by a third of all documents spreads over as many tasks as its rows fill.
     Repeated rows (same id and text) count as one document.
     """
     doc, content = document_keys()
     texts = docs.select(doc.alias("doc"), content.alias("content"), F.coalesce("text", F.lit("")).alias("text"))
     lines = texts.mapInArrow(hash_lines, LINE)
     ordered = lines.repartitionByRange("k1", "k2", "doc", "content").sortWithinPartitions("k1", "k2", "doc", "content", "position")
-    found = stored(ordered.mapInArrow(lambda rows: stream_repeats(rows, min_docs), LINE + ", decided boolean, part_docs long"), "lines")
-    where = F.struct("doc", "content", "position")
+    found = stored(ordered.mapInArrow(lambda rows: stream_repeats(rows, min_docs), LINE + ", leads boolean, decided boolean, part_docs long"), "lines")
+    holder = F.struct("doc", "content")
     # Two rows per partition at most, so the table of parts is small whatever the corpus.
     parts = (found.where("part_docs is not null").groupBy("k1", "k2")
-             .agg(F.sum("part_docs").alias("docs"), F.min(where).alias("first")))
+             .agg(F.sum("part_docs").alias("docs"), F.min(holder).alias("first")))
     repeats = found.where("part_docs is null").join(F.broadcast(parts), ["k1", "k2"], "left").where(F.col("decided") | (F.col("docs") >= min_docs))
     if keep_first:
-        inner_first = found.where("part_docs is null").groupBy("k1", "k2").agg(F.min(where).alias("inner_first"))
-        repeats = repeats.join(inner_first, ["k1", "k2"]).where(where != F.coalesce("first", "inner_first"))
+        repeats = repeats.where(F.coalesce(holder != F.col("first"), ~F.col("leads")))
     pack = F.pandas_udf(pack_keep_bits, "binary")
     return (repeats.groupBy("doc", "content").agg(F.collect_set("position").alias("dropped"), F.max("n_lines").alias("n_lines"))
             .select("doc", "content", pack("dropped", "n_lines").alias("bitmap")))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwise.llm import chats, copies, lines, mixing, perplexity, shards, similar, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -121,6 +122,15 @@ def test_shared_lines_match_a_plain_count(spark, texts, keep_first):
     assert often and dropped == sum(len(ids[k]) - keep_first for k in often)
 
 
+def test_one_of_many_copies_passes_the_pipeline_whole(spark, scratch):
+    copied = "\n".join([*(" ".join(words(12, 900 + i)) for i in range(8)), "Read more", "", "Read more"])
+    docs = corpus(spark, [" ".join(words(80, i)) + "." for i in range(60)] + [copied] * 20).repartition(6)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, scratch)
+    left = [r.text for r in docs.collect() if r.text]
+    assert left.count(copied) == 1 and not any("Read more" in text for text in left if text != copied)
+
+
 def test_similar_groups_match_all_pairs(spark, texts):
     def shingles(text):
         own = WORD.findall((text or "").encode().lower().decode())
