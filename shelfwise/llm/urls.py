@@ -56,24 +56,27 @@ def path_shape(path: Column, levels: int) -> Column:
 def path_templates(shapes: DataFrame, min_pages: int, min_share: float, z: float) -> DataFrame:
     """Generalise the path tree of each host: ``(host, shape)`` to ``template``.
 
-    ``shapes`` holds, per host and shape, the number of ``pages``, of ``labelled`` pages and of ``bad`` ones.
-    A segment keeps its name only where it is frequent under its parent and where its share of bad pages
-    differs from its siblings' by ``z`` standard errors or more; all others become ``*`` and so merge.
+    ``shapes`` holds, per host and shape, the number of ``labelled`` pages and of ``bad`` ones. Only labelled pages
+    are compared: a segment keeps its name where they are frequent under its parent and where their share of bad
+    ones differs from its siblings' by ``z`` standard errors or more; other segments with labels become ``*`` and
+    so merge. Nothing is known about a branch without labels, so its shapes get no template.
     """
-    steps = (shapes.select("host", "shape", "pages", "bad", F.posexplode("shape").alias("level", "segment"))
+    steps = (shapes.select("host", "shape", "labelled", "bad", F.posexplode("shape").alias("level", "segment"))
              .withColumn("parent", F.array_join(F.slice("shape", F.lit(1), F.col("level")), "/")))
-    nodes = steps.groupBy("host", "level", "parent", "segment").agg(F.sum("pages").alias("n"), F.sum("bad").alias("b"))
+    nodes = steps.groupBy("host", "level", "parent", "segment").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
     above = nodes.groupBy("host", "level", "parent").agg(F.sum("n").alias("all_n"), F.sum("b").alias("all_b"))
     rest, pooled = F.col("all_n") - F.col("n"), F.col("all_b") / F.col("all_n")
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / F.greatest(rest, F.lit(1))))
     differs = F.abs(F.col("b") / F.col("n") - (F.col("all_b") - F.col("b")) / F.greatest(rest, F.lit(1))) >= z * error
     named = ((F.col("n") >= min_pages) & (F.col("n") >= min_share * F.col("all_n"))
              & (pooled > 0) & (pooled < 1) & differs)
-    kept = nodes.join(above, ["host", "level", "parent"]).where(named).select("host", "level", "parent", "segment", F.lit(True).alias("named"))
-    return (steps.join(kept, ["host", "level", "parent", "segment"], "left")
+    known = (nodes.where("n > 0").join(above, ["host", "level", "parent"])
+             .select("host", "level", "parent", "segment", named.alias("named")))
+    return (steps.join(known, ["host", "level", "parent", "segment"], "left")
             .groupBy("host", "shape")
-            .agg(F.sort_array(F.collect_list(F.struct("level", F.when(F.col("named"), F.col("segment")).otherwise("*").alias("s")))).alias("path"))
-            .select("host", "shape", F.concat(F.lit("/"), F.array_join("path.s", "/")).alias("template")))
+            .agg(F.bool_and(F.col("named").isNotNull()).alias("known"),
+                 F.sort_array(F.collect_list(F.struct("level", F.when(F.col("named"), F.col("segment")).otherwise("*").alias("s")))).alias("path"))
+            .where("known").select("host", "shape", F.concat(F.lit("/"), F.array_join("path.s", "/")).alias("template")))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, levels: int = 8, min_pages: int = 10,
@@ -81,8 +84,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, levels: int =
     """Allow or block every page by rule, else by what rules say about pages of the same path template.
 
     Pages that a rule decides serve as labels. A template is rejected when its smoothed share of bad pages
-    among labelled ones, ``(bad + 1) / (labelled + 2)``, reaches ``min_purity``; a template without labels
-    stays at one half and is allowed. Columns: ``page_id``, ``host``, ``path``, ``rule`` (null if none
+    among labelled ones, ``(bad + 1) / (labelled + 2)``, reaches ``min_purity``; pages in branches without
+    labels are allowed. Columns: ``page_id``, ``host``, ``path``, ``rule`` (null if none
     fits), ``verdict``, ``template`` of rejected pages. Repeated rows are judged alike; a null address has
     an empty host and path; other columns are ignored; an empty table gives an empty result.
     """
@@ -91,8 +94,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, levels: int =
               .withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
               .select("page_id", "host", "path", F.col("found.name").alias("rule"), F.col("found.verdict").alias("ruled"),
                       path_shape(F.col("path"), levels).alias("shape")))
-    shapes = judged.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("pages"), F.count("ruled").alias("labelled"),
-                                                 F.count_if(F.col("ruled") == "block").alias("bad"))
+    shapes = judged.groupBy("host", "shape").agg(F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("bad"))
     templates = shapes.join(path_templates(shapes, min_pages, min_share, z), ["host", "shape"])
     purity = (F.sum("bad") + 1) / (F.sum("labelled") + 2)
     rejected = templates.groupBy("host", "template").agg(purity.alias("purity")).where(F.col("purity") >= min_purity)

@@ -101,6 +101,15 @@ def test_rules_and_templates_judge_urls(spark):
     assert [(rows[i].host, rows[i].path) for i in (400, 401, 402)] == [("", ""), ("", ""), ("b", "")]
 
 
+@pytest.mark.parametrize("blocked, others", [(8, 50), (15, 2000), (8, 7)])
+def test_blocked_pages_do_not_condemn_branches_without_labels(spark, blocked, others):
+    pages = [f"http://shop.example.com/de/{i}" for i in range(blocked)] + [f"http://shop.example.com/en/{i}" for i in range(others)]
+    pages += [f"http://shop.example.com/it/{i}" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+    rows = {r.page_id: r.verdict for r in urls.judge_urls(docs).collect()}
+    assert [rows[i] for i in range(len(pages))] == ["block"] * blocked + ["allow"] * (others + 5)
+
+
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_shared_lines_match_a_plain_count(spark, texts, keep_first):
     rows = lines.drop_repeated_lines(corpus(spark, texts).repartition(5).withColumn("content", F.lit(1)), 10, keep_first).collect()
