@@ -23,6 +23,7 @@ from shelfwise.llm.textbytes import text_bytes
 from shelfwise.llm.wordhash import mix, shingles
 
 SEGMENT = "chunk long, fragment int, docs binary, grams binary, owners binary"
+NAME = "struct<doc_id: long, content: long>"
 SUMMARY = np.dtype([("doc_id", "<i8"), ("content", "<i8"), ("n", "<i8"), ("d1", "<i8"), ("d2", "<i8"), ("shared", "<i8")])
 
 
@@ -120,7 +121,7 @@ def set_segments(batches: Iterable[pa.RecordBatch], fragments: int = 8) -> Itera
             grams = shingles(data)
             borders = np.searchsorted(grams >> np.uint64(61), np.arange(fragments + 1))
             parts = [grams[a:b].view(np.int64) for a, b in zip(borders[:-1], borders[1:])]
-            yield pa.record_batch([pa.array([name] * fragments, pa.int64()), pa.array([len(grams)] * fragments, pa.int64()),
+            yield pa.record_batch([pa.array([name] * fragments, batch.column("name").type), pa.array([len(grams)] * fragments, pa.int64()),
                                    pa.array(range(fragments), pa.int32()), pa.array(parts, pa.list_(pa.int64()))],
                                   names=["name", "n", "fragment", "grams"])
 
@@ -149,9 +150,9 @@ def rare_shingles(segments: DataFrame) -> DataFrame:
 
 def central_pairs(rare: DataFrame) -> DataFrame:
     """Pair each set with the most typical set of every rare shingle it holds, one pair per set and shingle at most."""
-    centre = rare.groupBy("gram").agg(F.max(F.struct((F.col("common") / F.col("n")).alias("typical"), (-F.col("name")).alias("m"), "n", "common")).alias("c"))
+    centre = rare.groupBy("gram").agg(F.max(F.struct((F.col("common") / F.col("n")).alias("typical"), "name", "n", "common")).alias("c"))
     pairs = rare.join(centre, "gram").where(can_link(F.least("common", "c.common"), F.col("n"), F.col("c.n")))
-    return ordered_pairs(pairs.select("name", (-F.col("c.m")).alias("other")))
+    return ordered_pairs(pairs.select("name", F.col("c.name").alias("other")))
 
 
 def ordered_pairs(pairs: DataFrame) -> DataFrame:
@@ -195,7 +196,8 @@ def group_similar(docs: DataFrame, fragment_bytes: int = 1 << 24) -> DataFrame:
     Documents with equal sets are one set from the start. Documents whose shingles are mostly their own drop out
     after one pass. The others are first compared with one typical set per rare shingle, which joins large
     groups of near copies with about one comparison each; then every pair of different groups that can still
-    link is compared, so no link between groups is missed.
+    link is compared, so no link between groups is missed. A set is named by the id and text it comes first with,
+    as different texts may share an id.
 
     ``fragment_bytes`` is the amount of text whose shingles one task holds. A text without words has no set and
     links with nothing, as does a row without id. Repeated rows get equal results. Other columns are ignored;
@@ -207,15 +209,15 @@ def group_similar(docs: DataFrame, fragment_bytes: int = 1 << 24) -> DataFrame:
     key = ["n", "d1", "d2"]
     sets = (summary.where("n > 0").groupBy(key)
             .agg(F.min(F.struct("doc_id", "content")).alias("first"), F.max("shared").alias("shared"), F.count(F.lit(1)).alias("copies")))
-    partial = sets.where("4 * shared >= 3 * n").select("first.doc_id", "first.content", F.col("first.doc_id").alias("name"))
+    partial = sets.where("4 * shared >= 3 * n").select("first.doc_id", "first.content", F.col("first").alias("name"))
     segments = stored(with_id.join(partial, ["doc_id", "content"]).select("name", "text").dropDuplicates(["name"])
-                      .mapInArrow(set_segments, "name long, n long, fragment int, grams array<long>"), "segments")
+                      .mapInArrow(set_segments, f"name {NAME}, n long, fragment int, grams array<long>"), "segments")
     rare = stored(rare_shingles(segments), "rare")
     links = stored(linked(central_pairs(rare), segments), "links")
     more = linked(remaining_pairs(rare, connected_components(links)), segments)
     components = connected_components(links.union(more))
-    named = (sets.select(*key, F.col("first.doc_id").alias("node"), "copies").join(components, "node", "left")
-             .where("copies > 1 or component is not null").select(*key, F.coalesce("component", "node").alias("component")))
+    named = (sets.select(*key, F.col("first").alias("node"), "copies").join(components, "node", "left")
+             .where("copies > 1 or component is not null").select(*key, F.coalesce("component", "node")["doc_id"].alias("component")))
     found = summary.join(named, key, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"), "content")
     nameless = texts.where("doc_id is null")
     sizes = F.pandas_udf(lambda texts: pd.Series([len(shingles(np.frombuffer((t or "").encode(), np.uint8))) for t in texts]), "long")

@@ -160,6 +160,14 @@ def test_similar_groups_match_all_pairs(spark, texts):
     assert similar.group_similar(corpus(spark, texts).limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_keep_their_links(spark):
+    first, second = words(80, 31), words(80, 32)
+    rows = [(1, first), (1, second), (2, first[:-1] + ["end"]), (3, second[:-1] + ["end"]), (4, words(80, 33))]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id long, text string")
+    found = similar.group_similar(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_budget_is_filled_as_well_as_possible():
     rng = np.random.default_rng(1)
     for _ in range(200):
