@@ -122,17 +122,19 @@ def choose_copies(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: i
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as :func:`choose_copies` says, with its columns."""
-    chosen = (choose_copies(docs, **options).groupBy(F.col("doc_id").alias("id"), F.col("content"))
+    """The mix itself: every document as often as :func:`choose_copies` says, with all its columns as they are.
+
+    Repeated rows share the copies of their id and text. Documents without words are never taken, and an empty
+    table stays empty.
+    """
+    chosen = (choose_copies(docs, **options).groupBy("doc_id", "content")
               .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")).where("copies > 0"))
-    same = Window.partitionBy("doc_id", "content").orderBy("doc_id")
-    columns = docs.columns
-    rows = (docs.withColumn("content", F.xxhash64("text"))
-            .join(chosen.withColumnRenamed("content", "c"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("c")))
-            .withColumn("turn", F.row_number().over(same)))
+    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("content")).alias("key"))
+    plan = chosen.select(F.struct("doc_id", "content").alias("chosen_key"), "copies", "rows")
+    placed = (rows.join(plan, F.col("key").eqNullSafe(F.col("chosen_key")))
+              .withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("key"))))
     own = F.floor(F.col("copies") / F.col("rows")) + F.when(F.col("turn") <= F.col("copies") % F.col("rows"), 1).otherwise(0)
-    return (rows.withColumn("own", own).where("own > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("own")))).select(*columns))
+    return placed.where(own > 0).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), own))).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
