@@ -25,6 +25,13 @@ BUSINESS_COLUMNS = {
 
 RAW_TABLES = list(BUSINESS_COLUMNS)
 
+# Feeds that come beside the seven raw tables.
+FEED_COLUMNS = {
+    "raw_sales_redeliveries": BUSINESS_COLUMNS["raw_pos_sales"],
+    "raw_price_notices": ["product_id", "valid_from", "list_price", "status"],
+    "raw_shelf_checks": ["store_id", "competitor", "ean", "price", "observed_at"],
+}
+
 DOCUMENT_TABLES = {"raw_competitor_prices", "raw_weather"}
 
 FILE_LISTING_SCHEMA = T.StructType([
@@ -37,7 +44,7 @@ FILE_LISTING_SCHEMA = T.StructType([
 
 def business_schema(table: str) -> T.StructType:
     """All-text schema of a raw table's business columns."""
-    return T.StructType([T.StructField(c, T.StringType()) for c in BUSINESS_COLUMNS[table]])
+    return T.StructType([T.StructField(c, T.StringType()) for c in (BUSINESS_COLUMNS | FEED_COLUMNS)[table]])
 
 
 def raw_schema(table: str) -> T.StructType:
