@@ -79,6 +79,11 @@ def stg_pos_sales(raw: DataFrame) -> DataFrame:
                         "source_file", "loaded_at")
 
 
+def stg_price_notices(raw: DataFrame) -> DataFrame:
+    return raw.select("product_id", to_day("valid_from").alias("valid_from"), to_money("list_price").alias("list_price_eur"),
+                      "status", *lineage_out())
+
+
 def flatten_records(raw: DataFrame) -> DataFrame:
     """One row per element of each document's ``records`` array, with the feed name.
 

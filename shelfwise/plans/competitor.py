@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.operators import competitor, pricing
+from shelfwise.operators import competitor, eans, pricing
 from shelfwise.plans.pricing import shelf_prices
 from shelfwise.plans.tables import Warehouse
 
@@ -59,3 +60,13 @@ def latest_competitor_quotes(spark: SparkSession, folder: str) -> DataFrame:
 def competitor_undercut_alerts(spark: SparkSession, folder: str, threshold: float = -5.0) -> DataFrame:
     """Products a competitor undercuts by more than ``threshold`` percent on consecutive Mondays."""
     return competitor.competitor_undercut_alerts(price_gaps(Warehouse(spark, folder)), threshold)
+
+
+def repair_quote_eans(spark: SparkSession, folder: str) -> DataFrame:
+    """Quoted EANs that no product has, with the product EAN one wrong, missing or extra digit away."""
+    w = Warehouse(spark, folder)
+    sources = [w.quotes.select("ean", F.lit(1).alias("fed"), F.lit(0).alias("typed")),
+               w.raw("raw_shelf_checks").select("ean", F.lit(0).alias("fed"), F.lit(1).alias("typed"))]
+    quoted = sources[0].union(sources[1]).groupBy("ean").agg(F.sum("fed").alias("feed_quotes"), F.sum("typed").alias("typed_quotes"))
+    return (eans.repair_eans(quoted, w.products)
+            .select("ean", "feed_quotes", "typed_quotes", "status", "candidates", "repaired_ean"))

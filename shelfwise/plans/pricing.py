@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.constants import HORIZON_END, HORIZON_START, PRICE_FLOOR
-from shelfwise.operators import intervals, pricing
+from shelfwise.operators import intervals, notices, pricing
 from shelfwise.plans.tables import Warehouse
 from shelfwise.session import fresh_dir
 from shelfwise.sources import versioned
@@ -120,3 +120,9 @@ def price_change_elasticity(spark: SparkSession, folder: str, window: int = 28)
     w = Warehouse(spark, folder)
     events = intervals.price_change_events(intervals.build_price_history(w.price_history))
     return pricing.price_change_elasticity(pricing.price_change_impact(events, w.sales_once, window), w.product_rows)
+
+
+def price_as_known_on(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and sales day, the list price as known that day and as known now."""
+    w = Warehouse(spark, folder)
+    return notices.price_as_known_on(w.sales, w.price_notices)

@@ -56,6 +56,15 @@ class Warehouse:
         """Sales with each file's first load only, for fits that a repeated load would distort."""
         return reconcile.first_loads(self.sales)
 
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """Staged sales of every delivery, those of files delivered again included."""
+        return staging.stg_pos_sales(self.raw("raw_pos_sales").union(self.raw("raw_sales_redeliveries")))
+
+    @cached_property
+    def price_notices(self) -> DataFrame:
+        return staging.stg_price_notices(self.raw("raw_price_notices"))
+
     @cached_property
     def quotes(self) -> DataFrame:
         return self.staged("stg_competitor_prices")
