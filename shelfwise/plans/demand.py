@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.constants import HORIZON_END, HORIZON_START
-from shelfwise.operators import demand, fitting, intervals, stockouts
+from shelfwise.operators import demand, elasticity, fitting, intervals, shifts, stockouts
+from shelfwise.plans.mart import build_sales_mart
 from shelfwise.plans.pricing import shelf_prices
 from shelfwise.plans.tables import Warehouse
 
@@ -143,3 +144,15 @@ def fit_demand_model(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def elasticity_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's own price elasticity, drawn towards its category where its own sales say little."""
+    return elasticity.elasticity_by_product(build_sales_mart(spark, folder))
+
+
+def demand_level_shifts(spark: SparkSession, folder: str, shortest: int = 4) -> DataFrame:
+    """Weeks in which a product's demand moved to a lasting new level that the demand baseline does not explain."""
+    w = Warehouse(spark, folder)
+    weeks = shifts.weekly_levels(demand.sized_assortment(pairs(w), w.store_rows), product_days(w), build_sales_mart(spark, folder))
+    return shifts.level_shifts(weeks, shortest)
