@@ -37,10 +37,14 @@ def hashes_by_language(words: Words, langs: list[str]) -> np.ndarray:
 class Frequent:
     """A fixed number of bits that tells which phrases may be frequent: it never misses one, and rarely adds one."""
 
-    def __init__(self, places: np.ndarray, masks: np.ndarray, bits: int):
+    def __init__(self, phrases: DataFrame, bits: int):
+        """Spark combines the bits of all hashes; the driver gets at most one row per 64 bits."""
+        bucket = F.shiftrightunsigned("hash", 64 - bits)
+        masks = (phrases.select(F.shiftright(bucket, 6).alias("place"), F.call_function("shiftleft", F.lit(1).cast("long"), (bucket % 64).cast("int")).alias("mask"))
+                 .groupBy("place").agg(F.bit_or("mask").alias("mask")).toArrow())
         self.shift = np.uint64(64 - bits)
         self.words = np.zeros(1 << bits - 6, dtype=np.uint64)
-        self.words[places] = masks
+        self.words[masks.column("place").to_numpy()] = masks.column("mask").to_numpy().view(np.uint64)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         bucket = hashes >> self.shift
@@ -64,67 +68,82 @@ def distinct_phrases(words: Words, langs: list[str], hashes: np.ndarray, at: np.
                            names=["lang", "words", "phrase", "n"])
 
 
-def count_phrases(batches: Iterable[pa.RecordBatch], widths: range, frequent: Frequent | None) -> Iterator[pa.RecordBatch]:
-    """Counts of phrases per language, summed over a few megabytes of text at a time.
+def piece_numbers(words: Words) -> np.ndarray:
+    """A number per word that changes wherever a break or another text lies between two words."""
+    return np.cumsum(BREAKS[words.data])[words.starts] + words.rows
 
-    ``frequent`` knows phrases one word shorter than the shortest width; longer phrases must consist of them.
-    With single words comes one row per language that holds the number of all words, as a phrase of none.
+
+def linked(words: Words, hashes: np.ndarray, width: int, known: int, frequent: Frequent) -> np.ndarray:
+    """First words of the phrases of ``width`` words within one piece whose parts of ``known`` words may all be frequent."""
+    parts_alive = frequent.may_hold(window_hashes(hashes, known))
+    alive = parts_alive[:max(0, len(hashes) - width + 1)]
+    for step in range(1, width - known + 1):
+        alive = alive & parts_alive[step:][:len(alive)]
+    at, piece = np.flatnonzero(alive), piece_numbers(words)
+    return at[piece[at] == piece[at + width - 1]]
+
+
+def count_hashes(batches: Iterable[pa.RecordBatch], pairs: Frequent | None, held: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Counts of hashed phrases, summed over about ``held`` phrases at a time.
+
+    These are all words and pairs or, once the frequent pairs are known, all phrases of three words made of them.
+    """
+    found: list[np.ndarray] = []
+
+    def summed() -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(found or [np.empty(0, dtype=np.uint64)]), return_counts=True)
+        return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+    for batch in batches:
+        for part in parts(batch):
+            words = column_words(part.column("text"), SEPARATORS)
+            hashes = hashes_by_language(words, part.column("lang").to_pylist())
+            if pairs is None:
+                piece = piece_numbers(words)
+                found += [window_hashes(hashes, 1), window_hashes(hashes, 2)[piece[:-1] == piece[1:]]]
+            else:
+                found.append(window_hashes(hashes, 3)[linked(words, hashes, 3, 2, pairs)])
+            if sum(map(len, found)) >= held:
+                yield summed()
+                found = []
+    yield summed()
+
+
+def count_phrases(batches: Iterable[pa.RecordBatch], pairs: Frequent, triples: Frequent) -> Iterator[pa.RecordBatch]:
+    """Counts of frequent phrases of up to three words and of longer ones made of these, over a few megabytes at a time.
+
+    The number of all words of each text comes with them, as a phrase of none.
     """
     for batch in batches:
         for part in parts(batch):
             words, langs = column_words(part.column("text"), SEPARATORS), part.column("lang").to_pylist()
+            each = np.bincount(words.rows, minlength=len(langs))
+            yield pa.record_batch([pa.array(langs, pa.string()), pa.array([0] * len(langs), pa.int32()),
+                                   pa.array([""] * len(langs), pa.string()), pa.array(each, pa.int64())],
+                                  names=["lang", "words", "phrase", "n"])
             hashes = hashes_by_language(words, langs)
-            if frequent is None:
-                each = np.bincount(words.rows, minlength=len(langs)).tolist()
-                yield pa.record_batch([pa.array(langs, pa.string()), pa.array([0] * len(langs), pa.int32()),
-                                       pa.array([""] * len(langs), pa.string()), pa.array(each, pa.int64())],
-                                      names=["lang", "words", "phrase", "n"])
-                yield distinct_phrases(words, langs, window_hashes(hashes, 1), np.arange(len(hashes)), 1)
-                continue
-            piece = np.cumsum(BREAKS[words.data])[words.starts] + words.rows
-            known = widths[0] - 1
-            alive = shorter = frequent.may_hold(window_hashes(hashes, known))
-            for width in widths:
-                alive = alive[:-1] & shorter[width - known:]
-                at = np.flatnonzero(alive)
-                at = at[piece[at] == piece[at + width - 1]]
+            for width in range(1, LONGEST + 1):
+                known = min(width, 3)
+                at = linked(words, hashes, width, known, triples if known == 3 else pairs)
                 yield distinct_phrases(words, langs, window_hashes(hashes, width), at, width)
 
 
-def hash_phrases(batches: Iterable[pa.RecordBatch], width: int, shift: int) -> Iterator[pa.RecordBatch]:
-    """The bit that stands for each phrase of ``width`` words, as its place and mask in an array of 64-bit words."""
-    for batch in batches:
-        words = column_words(batch.column("phrase"), SEPARATORS)
-        hashes = window_hashes(hashes_by_language(words, batch.column("lang").to_pylist()), width)
-        bucket = hashes[np.arange(len(batch)) * width] >> np.uint64(shift)
-        yield pa.record_batch([pa.array((bucket >> np.uint64(6)).astype(np.int64)),
-                               pa.array((np.uint64(1) << (bucket & np.uint64(63))).view(np.int64))], names=["place", "mask"])
-
-
-def frequent_phrases(phrases: DataFrame, width: int, bits: int) -> Frequent:
-    """The phrases as ``2 ** bits`` bits, combined by Spark; the driver gets at most one row per 64 bits."""
-    masks = (phrases.select("lang", "phrase").mapInArrow(lambda batches: hash_phrases(batches, width, 64 - bits), "place long, mask long")
-             .groupBy("place").agg(F.bit_or("mask").alias("mask")).toArrow())
-    return Frequent(masks.column("place").to_numpy(), masks.column("mask").to_numpy().view(np.uint64), bits)
-
-
 def count_frequent(docs: DataFrame, least: int, bits: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of one to five words found at least ``least`` times in a language, and the words of each language.
 
-    Words are counted first, then pairs of frequent words, then longer phrases made of frequent pairs.
+    Words and pairs, then phrases of three words are first counted by their hashes alone, which tells where
+    frequent phrases can be at all. The phrases there are then counted as they are spelled.
     """
     spark, texts = docs.sparkSession, docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    frequent, found, total = None, [], None
-    for widths in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
-        sent = spark.sparkContext.broadcast(frequent)
-        counts = (texts.mapInArrow(lambda batches, widths=widths, sent=sent: count_phrases(batches, widths, sent.value), COUNTS)
-                  .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)))
-        found.append(stored(counts, "phrases"))
-        if total is None:
-            total = found[0].where("words = 0").select("lang", F.col("n").alias("total"))
-        if widths[-1] < LONGEST:
-            frequent = frequent_phrases(found[-1].where("words > 0"), widths[-1], bits)
-    return found[0].where("words > 0").union(found[1]).union(found[2]), total
+    known: list[Frequent] = []
+    for _ in range(2):
+        pairs = spark.sparkContext.broadcast(known[0] if known else None)
+        counts = texts.mapInArrow(lambda batches, pairs=pairs: count_hashes(batches, pairs.value), "hash long, n long")
+        known.append(Frequent(counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least), bits))
+    sent = spark.sparkContext.broadcast(known)
+    counts = stored(texts.mapInArrow(lambda batches: count_phrases(batches, *sent.value), COUNTS)
+                    .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+    return counts.where("words > 0"), counts.where("words = 0").select("lang", F.col("n").alias("total"))
 
 
 def lowest_cut(width: int) -> Column:
