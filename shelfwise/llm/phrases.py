@@ -9,6 +9,7 @@ next longer one shows whether it only ever occurs as part of that.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -51,9 +52,9 @@ class Frequent:
         return (self.words[bucket >> np.uint64(6)] >> (bucket & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def distinct_phrases(words: Words, langs: list[str], hashes: np.ndarray, at: np.ndarray, width: int) -> pa.RecordBatch:
-    """Counts of the phrases of ``width`` words that start at the words ``at``, spelled with single spaces."""
-    _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
+def distinct_phrases(words: Words, langs: list[str], hashes: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Hashes and counts of the phrases of ``width`` words that start at the words ``at``, spelled with single spaces."""
+    found, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
     begin, end = at[first], at[first] + width - 1
     raw = words.data.tobytes()
     texts = [raw[s:e] for s, e in zip(words.starts[begin].tolist(), words.ends[end].tolist())]
@@ -63,7 +64,7 @@ def distinct_phrases(words: Words, langs: list[str], hashes: np.ndarray, at: np.
         for i in np.flatnonzero(before[end] > before[begin]).tolist():
             texts[i] = b" ".join(texts[i].split())
     owners = words.rows[begin].tolist()
-    return pa.record_batch([pa.array([langs[row] for row in owners], pa.string()), pa.array(np.full(len(texts), width), pa.int32()),
+    return found, pa.record_batch([pa.array([langs[row] for row in owners], pa.string()), pa.array(np.full(len(texts), width), pa.int32()),
                             pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())],
                            names=["lang", "words", "phrase", "n"])
 
@@ -109,23 +110,37 @@ def count_hashes(batches: Iterable[pa.RecordBatch], pairs: Frequent | None, held
     yield summed()
 
 
-def count_phrases(batches: Iterable[pa.RecordBatch], pairs: Frequent, triples: Frequent) -> Iterator[pa.RecordBatch]:
-    """Counts of frequent phrases of up to three words and of longer ones made of these, over a few megabytes at a time.
+def count_phrases(batches: Iterable[pa.RecordBatch], pairs: Frequent, triples: Frequent, held: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Counts of frequent phrases of up to three words and of longer ones made of these, summed over about ``held`` of them.
 
-    The number of all words of each text comes with them, as a phrase of none.
+    The number of all words of each language comes with them, as a phrase of none.
     """
+    total: Counter[str] = Counter()
+    found: list[tuple[np.ndarray, pa.RecordBatch]] = []
+
+    def summed() -> Iterator[pa.RecordBatch]:
+        if found:
+            _, first, same = np.unique(np.concatenate([hashes for hashes, _ in found]), return_index=True, return_inverse=True)
+            rows = pa.Table.from_batches([batch for _, batch in found])
+            counts = np.bincount(same, rows.column("n").to_numpy(), len(first)).astype(np.int64)
+            yield from rows.take(first).set_column(3, "n", pa.array(counts)).to_batches()
+
     for batch in batches:
         for part in parts(batch):
             words, langs = column_words(part.column("text"), SEPARATORS), part.column("lang").to_pylist()
-            each = np.bincount(words.rows, minlength=len(langs))
-            yield pa.record_batch([pa.array(langs, pa.string()), pa.array([0] * len(langs), pa.int32()),
-                                   pa.array([""] * len(langs), pa.string()), pa.array(each, pa.int64())],
-                                  names=["lang", "words", "phrase", "n"])
+            for lang, n in zip(langs, np.bincount(words.rows, minlength=len(langs)).tolist()):
+                total[lang] += n
             hashes = hashes_by_language(words, langs)
             for width in range(1, LONGEST + 1):
                 known = min(width, 3)
                 at = linked(words, hashes, width, known, triples if known == 3 else pairs)
-                yield distinct_phrases(words, langs, window_hashes(hashes, width), at, width)
+                found.append(distinct_phrases(words, langs, window_hashes(hashes, width), at, width))
+            if sum(len(batch) for _, batch in found) >= held:
+                yield from summed()
+                found = []
+    yield from summed()
+    yield pa.record_batch([pa.array(list(total), pa.string()), pa.array([0] * len(total), pa.int32()), pa.array([""] * len(total), pa.string()),
+                           pa.array(list(total.values()), pa.int64())], names=["lang", "words", "phrase", "n"])
 
 
 def count_frequent(docs: DataFrame, least: int, bits: int) -> tuple[DataFrame, DataFrame]:
