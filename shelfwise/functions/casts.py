@@ -31,13 +31,14 @@ def to_money(c: Column | str) -> Column:
 def to_day(c: Column | str) -> Column:
     """ISO ``yyyy-MM-dd`` text to a date; other spellings fail the job.
 
-    The shape is checked with cheap character tests and the value cast
-    directly, which runs several times faster than a pattern-based parse; the
-    cast itself rejects impossible dates such as 2024-02-30.
+    The value is cast directly, which runs several times faster than a
+    pattern-based parse. The cast rejects impossible dates such as 2024-02-30
+    but takes one-digit months and trailing times, which the length, the
+    dashes and the last digit rule out.
     """
     c = col_of(c)
     shaped = ((F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
-              & (F.translate(c, "0123456789", "") == "--"))
+              & F.substring(c, 10, 1).between("0", "9"))
     return (F.when(c.isNull(), F.lit(None).cast("date"))
             .when(shaped, c.cast("date"))
             .otherwise(F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), c)).cast("date")))

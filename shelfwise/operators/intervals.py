@@ -1,11 +1,10 @@
 """Validity intervals: clipping, point-in-time lookups and SCD2 history.
 
-Point-in-time lookups never range-join the fact rows. The distinct
-(product, day) keys of the facts are resolved against the intervals (product
-is the equi-key, the day a residual condition), and the facts are then
-equi-joined back on (product, day). The interval side is a few rows per
-product, and the key side is bounded by products times days, whatever the
-number of stores or repeated rows.
+Point-in-time lookups for sales first cut a product's overlapping intervals
+into periods that do not overlap, each with its winner. A sale then meets at
+most one period, so one join on the product, with the day as a further
+condition, keeps the number of sales rows and reads them once. Lookups for
+(product, day) keys join the intervals directly and aggregate by key.
 """
 
 from __future__ import annotations
@@ -78,27 +77,42 @@ def fact_keys(facts: DataFrame, product: str, day: str) -> DataFrame:
             .select(F.col(product).alias("product_id"), F.col(day).alias("day")).distinct())
 
 
+def periods(intervals: DataFrame, start: str, end: str, *rank: str) -> DataFrame:
+    """Each product's intervals as periods that do not overlap, with the greatest ``rank`` of those that cover them.
+
+    Both ends of intervals and periods are included; days that no interval covers are in no period.
+    """
+    days = (intervals.select("product_id", F.col(start).alias("first_day"))
+            .union(intervals.select("product_id", F.date_add(end, 1))).distinct())
+    following = F.lead("first_day").over(Window.partitionBy("product_id").orderBy("first_day"))
+    cuts = days.withColumn("last_day", F.date_sub(following, 1)).where("last_day IS NOT NULL").alias("cut")
+    covering = cuts.join(intervals.alias("iv"), (F.col("cut.product_id") == F.col("iv.product_id"))
+                         & F.col("cut.first_day").between(F.col(f"iv.{start}"), F.col(f"iv.{end}")))
+    return (covering.groupBy("cut.product_id", "cut.first_day", "cut.last_day")
+            .agg(F.max(F.struct(*[F.col(f"iv.{c}") for c in rank])).alias("best")))
+
+
+def with_period(sales: DataFrame, found: DataFrame) -> DataFrame:
+    """Each sales row (alias ``s``) with the period (alias ``p``) that holds its sale date, if any."""
+    return sales.alias("s").join(found.alias("p"), (F.col("s.product_id") == F.col("p.product_id"))
+                                 & F.col("s.sale_date").between(F.col("p.first_day"), F.col("p.last_day")), "left")
+
+
 def price_as_of(sales: DataFrame, history: DataFrame) -> DataFrame:
     """Each sales row with the list price valid on its sale date (row count unchanged)."""
-    priced = list_price_on(fact_keys(sales, "product_id", "sale_date"), history)
-    s = sales.alias("s")
-    joined = s.join(priced.alias("lp"), (F.col("s.product_id") == F.col("lp.product_id"))
-                    & (F.col("s.sale_date") == F.col("lp.day")), "left")
-    return joined.select("s.sale_date", "s.store_id", "s.product_id", "s.unit_price_eur", "lp.list_price_eur")
+    priced = periods(priced_intervals(history), "valid_from", "valid_to", "valid_from", "list_price_eur")
+    return with_period(sales, priced).select("s.sale_date", "s.store_id", "s.product_id", "s.unit_price_eur",
+                                             F.col("p.best.list_price_eur").alias("list_price_eur"))
 
 
 def promo_as_of(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Each sales row with the promotion running on its sale date (row count unchanged)."""
-    running = promotion_on(fact_keys(sales, "product_id", "sale_date"), promotions)
-    s = sales.alias("s")
-    joined = s.join(running.alias("pr"), (F.col("s.product_id") == F.col("pr.product_id"))
-                    & (F.col("s.sale_date") == F.col("pr.day")), "left")
-    return joined.select(
-        "s.sale_date", "s.store_id", "s.product_id",
-        F.coalesce(F.col("pr.on_promo"), F.lit(False)).alias("on_promo"),
-        F.col("pr.promo_id").alias("promo_id"),
-        F.when(F.col("pr.on_promo").isNull(), F.lit(0).cast("decimal(5,2)"))
-        .otherwise(F.col("pr.discount_pct")).cast("decimal(5,2)").alias("discount_pct"))
+    running = periods(usable_promotions(promotions), "promo_start_date", "promo_end_date", "promo_id", "discount_pct")
+    on_promo = F.col("p.product_id").isNotNull()
+    return with_period(sales, running).select(
+        "s.sale_date", "s.store_id", "s.product_id", on_promo.alias("on_promo"),
+        F.col("p.best.promo_id").alias("promo_id"),
+        F.when(on_promo, F.col("p.best.discount_pct")).otherwise(F.lit(0)).cast("decimal(5,2)").alias("discount_pct"))
 
 
 def build_price_history(history: DataFrame) -> DataFrame:
