@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.constants import HORIZON_END, HORIZON_START
-from shelfwise.operators import demand, elasticity, fitting, intervals, shifts, stockouts
+from shelfwise.operators import demand, elasticity, fitting, intervals, planning, shifts, stockouts
 from shelfwise.plans.mart import build_sales_mart
 from shelfwise.plans.pricing import shelf_prices
 from shelfwise.plans.tables import Warehouse
@@ -55,6 +57,14 @@ def find_stockouts(spark: SparkSession, folder: str, min_lost_units: float = 7.0
     return stockouts.find_stockouts(expected_demand(spark, folder), shelf_prices(w), w.sales, min_lost_units)
 
 
+def plan_promotions(spark: SparkSession, folder: str, monday: dt.date = dt.date(2026, 7, 6), percent: int = 8) -> DataFrame:
+    """Promotions for the week from ``monday`` that add most margin, for at most ``percent`` of all products."""
+    w = Warehouse(spark, folder)
+    slots = max(1, w.products.agg(F.count_distinct("product_id")).first()[0] * percent // 100)
+    offers = planning.weekly_offers(w.product_rows, w.price_history, demand.sized_assortment(pairs(w), w.store_rows), monday)
+    return planning.plan_promotions(offers, slots)
+
+
 def demand_baseline_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Actual against expected units per category and month."""
     w = Warehouse(spark, folder)
