@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwise.llm import perplexity, phrases, search, toxicity
+from shelfwise.llm import perplexity, phrases, search, toxicity, wordmodel
 
 ODD = [None, "", " .;\n\t ", "one", "ONE two", "Straße, straße! É é", "a\tb  c\x0bd", "x" * 30_000, "one", "12 a12 A12-b"]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -155,3 +156,31 @@ def test_stages_pass_on_extra_columns_and_empty_tables(spark):
         for r in kept.collect():
             assert [r[name] for name in extra] == [r.doc_id * 100 + number for number in range(len(extra))]
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_pair_counts_and_scores_equal_a_plain_count(spark):
+    """Every text's surprisal from the fragments equals the one from plain counts of the other texts."""
+    rng = random.Random(5)
+    lines = [" ".join(rng.choice("abcdefghij") for _ in range(rng.randint(1, 40))) for _ in range(60)] + ["", "zz a b", "zz"]
+    docs = spark.createDataFrame([(text, "en", text) for text in lines + lines[:1] * 5], "id string, lang string, text string")
+    texts = docs.select(F.xxhash64("text").alias("content"), "lang", "text")
+    model, table = wordmodel.fit_words(texts, wordmodel.copied_texts(texts))
+    pairs = Counter()
+    known = {word for word in "abcdefghij"} | {"zz"}
+    for text in set(lines):
+        own = [word if word in known else None for word in text.split()]
+        pairs.update(zip([None, *own], own))
+    total = Counter()
+    for (before, _), n in pairs.items():
+        total[before] += n
+    assert len(model.vocabulary) == len(known) and model.total.sum() == sum(pairs.values())
+    assert sorted(model.total) == sorted([total[word] for word in known] + [total[None]])
+    assert sorted(model.counts) == sorted(n for n in pairs.values() if n > 1)
+    # Without frequent pairs at hand, a task must get the same scores from the fragments.
+    bare = model._replace(pairs=model.pairs[:0], counts=model.counts[:0])
+    sent = spark.sparkContext.broadcast(bare)
+    gains = {r.content: r.gain for r in wordmodel.fragment_gains(texts, table, sent, bare.fragments).collect()}
+    rows = Counter(r.content for r in texts.collect())
+    for r in texts.distinct().collect():
+        data = np.frombuffer(r.text.encode(), dtype=np.uint8)
+        assert bare.score(data, "en")[0] - gains.get(r.content, 0.0) / rows[r.content] == pytest.approx(model.score(data, "en")[0])
