@@ -40,6 +40,7 @@ def fitted_base(spark, folder):
     competitor.competitor_price_gap,
     competitor.competitor_price_index,
     competitor.competitor_undercut_alerts,
+    plans.expected_demand,
 ])
 def test_days_are_not_sent_whole(spark, sf0001, query):
     assert not [part for part in sent_whole(query(spark, sf0001)) if "explode(sequence" in part or "Generate" in part]
