@@ -26,8 +26,8 @@ def find_stockouts(expected: DataFrame, shelf: DataFrame, sales: DataFrame, min_
     sold = (sales.where(F.col("units_sold") > 0)
             .select("store_id", "product_id", F.col("sale_date").alias("day")).distinct())
     dry = (expected.where(F.weekday("day") != SUNDAY)
-           .join(shelf.select("product_id", "day", "shelf_price_eur"), ["product_id", "day"], "left")
-           .join(sold, ["store_id", "product_id", "day"], "left_anti"))
+           .join(shelf.select("product_id", "day", "shelf_price_eur").hint("merge"), ["product_id", "day"], "left")
+           .join(sold.hint("merge"), ["store_id", "product_id", "day"], "left_anti"))
     order = Window.partitionBy("store_id", "product_id").orderBy("day")
     runs = (dry.withColumn("run", open_day_number(F.col("day")) - F.row_number().over(order))
             .groupBy("store_id", "product_id", "run")

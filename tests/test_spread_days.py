@@ -42,6 +42,7 @@ def fitted_base(spark, folder):
     competitor.competitor_undercut_alerts,
     plans.expected_demand,
     plans.demand_baseline_residuals,
+    plans.find_stockouts,
 ])
 def test_days_are_not_sent_whole(spark, sf0001, query):
     assert not [part for part in sent_whole(query(spark, sf0001)) if "explode(sequence" in part or "Generate" in part]
