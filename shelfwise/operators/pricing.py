@@ -51,7 +51,7 @@ def price_compliance(sales: DataFrame, shelf: DataFrame) -> DataFrame:
     """Sales rows whose charged price differs from the expected shelf price, or has none."""
     rows = sales.where(F.col("sale_date").isNotNull() & F.col("product_id").isNotNull()
                        & F.col("unit_price_eur").isNotNull()).alias("s")
-    expected = shelf.select("product_id", "day", F.col("shelf_price_eur").alias("expected_price_eur")).alias("e")
+    expected = shelf.select("product_id", "day", F.col("shelf_price_eur").alias("expected_price_eur")).alias("e").hint("shuffle_hash")
     joined = rows.join(expected, (F.col("s.product_id") == F.col("e.product_id"))
                        & (F.col("s.sale_date") == F.col("e.day")), "left")
     off = joined.where(F.col("expected_price_eur").isNull()
