@@ -45,6 +45,7 @@ def fitted_base(spark, folder):
     plans.find_stockouts,
     pricing.price_compliance,
     level_weeks,
+    fitted_base,
 ])
 def test_days_are_not_sent_whole(spark, sf0001, query):
     assert not [part for part in sent_whole(query(spark, sf0001)) if "explode(sequence" in part or "Generate" in part]
