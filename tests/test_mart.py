@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from shelfwise.operators import mart
+from shelfwise.operators import mart, reconcile
 from shelfwise.plans.mart import write_sales_mart
 from shelfwise.sources import versioned
 
@@ -45,3 +45,15 @@ def test_every_first_loaded_row_is_sold_or_quarantined(spark, odd, scratch):
     assert rejected.where("store_id IS NULL AND NOT array_contains(broken_rules, 'store_id not_null')").count() == 0
     sold = versioned.read_latest(spark, f"{scratch}/mart")
     assert sold.count() == sold.select("sale_date", "store_id", "product_id").distinct().count() > 0
+
+
+def test_first_loads_leave_the_rows_where_they_are_read(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), ("b", None)], "source_file string, loaded_at int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = reconcile.first_loads(rows)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in kept.collect()} == {("a", 1), (None, 3), ("b", None)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
