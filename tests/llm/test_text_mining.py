@@ -3,9 +3,12 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,7 +101,6 @@ def test_nearest_examples_match_all_cosines():
     rng = np.random.default_rng(3)
     counts = (rng.random((700, 40)) < 0.08) * rng.integers(1, 5, (700, 40))
     rarity = rng.random(40) + 0.5
-    import pyarrow as pa
     table = pa.table({"doc_id": range(700), "toxic": (rng.random(700) < 0.2).astype(int), "terms": [np.flatnonzero(c).astype(np.int32) for c in counts],
                       "counts": [c[c > 0].astype(np.int32) for c in counts]})
     index = toxicity.ExampleIndex(table, rarity)
@@ -184,3 +186,10 @@ def test_pair_counts_and_scores_equal_a_plain_count(spark):
     for r in texts.distinct().collect():
         data = np.frombuffer(r.text.encode(), dtype=np.uint8)
         assert bare.score(data, "en")[0] - gains.get(r.content, 0.0) / rows[r.content] == pytest.approx(model.score(data, "en")[0])
+
+
+def test_holders_of_terms_are_summed_before_they_are_shuffled():
+    terms = pa.array([[0, 2], [2], [], [2, 3]], pa.list_(pa.int32()))
+    batches = [pa.record_batch([terms], names=["terms"])] * 5
+    found = pa.Table.from_batches(list(toxicity.count_holders(batches, 5))).to_pydict()
+    assert found == {"term": [0, 2, 3], "n": [5, 15, 5]}
