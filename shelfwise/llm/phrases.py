@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columnwords import Words, column_words, parts
+from shelfwise.llm.hashbits import HashBits
+from shelfwise.llm.runs import joined, runs
 from shelfwise.llm.storage import stored
 from shelfwise.llm.wordhash import window_hashes
 
@@ -35,23 +37,6 @@ def hashes_by_language(words: Words, langs: list[str]) -> np.ndarray:
     return words.hashes() ^ np.array([seeds[lang] for lang in langs], dtype=np.uint64)[words.rows]
 
 
-class Frequent:
-    """A fixed number of bits that tells which phrases may be frequent: it never misses one, and rarely adds one."""
-
-    def __init__(self, phrases: DataFrame, bits: int):
-        """Spark combines the bits of all hashes; the driver gets at most one row per 64 bits."""
-        bucket = F.shiftrightunsigned("hash", 64 - bits)
-        masks = (phrases.select(F.shiftright(bucket, 6).alias("place"), F.call_function("shiftleft", F.lit(1).cast("long"), (bucket % 64).cast("int")).alias("mask"))
-                 .groupBy("place").agg(F.bit_or("mask").alias("mask")).toArrow())
-        self.shift = np.uint64(64 - bits)
-        self.words = np.zeros(1 << bits - 6, dtype=np.uint64)
-        self.words[masks.column("place").to_numpy()] = masks.column("mask").to_numpy().view(np.uint64)
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        bucket = hashes >> self.shift
-        return (self.words[bucket >> np.uint64(6)] >> (bucket & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def distinct_phrases(words: Words, langs: list[str], hashes: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, pa.RecordBatch]:
     """Hashes and counts of the phrases of ``width`` words that start at the words ``at``, spelled with single spaces."""
     found, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
@@ -74,7 +59,7 @@ def piece_numbers(words: Words) -> np.ndarray:
     return np.cumsum(BREAKS[words.data])[words.starts] + words.rows
 
 
-def linked(words: Words, hashes: np.ndarray, width: int, known: int, frequent: Frequent) -> np.ndarray:
+def linked(words: Words, hashes: np.ndarray, width: int, known: int, frequent: HashBits) -> np.ndarray:
     """First words of the phrases of ``width`` words within one piece whose parts of ``known`` words may all be frequent."""
     parts_alive = frequent.may_hold(window_hashes(hashes, known))
     alive = parts_alive[:max(0, len(hashes) - width + 1)]
@@ -84,7 +69,7 @@ def linked(words: Words, hashes: np.ndarray, width: int, known: int, frequent: F
     return at[piece[at] == piece[at + width - 1]]
 
 
-def count_hashes(batches: Iterable[pa.RecordBatch], pairs: Frequent | None, held: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def count_hashes(batches: Iterable[pa.RecordBatch], pairs: HashBits | None, held: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Counts of hashed phrases, summed over about ``held`` phrases at a time.
 
     These are all words and pairs or, once the frequent pairs are known, all phrases of three words made of them.
@@ -92,7 +77,7 @@ def count_hashes(batches: Iterable[pa.RecordBatch], pairs: Frequent | None, held
     found: list[np.ndarray] = []
 
     def summed() -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(found or [np.empty(0, dtype=np.uint64)]), return_counts=True)
+        hashes, counts = runs(joined(found, np.uint64))
         return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
     for batch in batches:
@@ -106,11 +91,10 @@ def count_hashes(batches: Iterable[pa.RecordBatch], pairs: Frequent | None, held
                 found.append(window_hashes(hashes, 3)[linked(words, hashes, 3, 2, pairs)])
             if sum(map(len, found)) >= held:
                 yield summed()
-                found = []
     yield summed()
 
 
-def count_phrases(batches: Iterable[pa.RecordBatch], pairs: Frequent, triples: Frequent, held: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def count_phrases(batches: Iterable[pa.RecordBatch], pairs: HashBits, triples: HashBits, held: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Counts of frequent phrases of up to three words and of longer ones made of these, summed over about ``held`` of them.
 
     The number of all words of each language comes with them, as a phrase of none.
@@ -150,11 +134,11 @@ def count_frequent(docs: DataFrame, least: int, bits: int) -> tuple[DataFrame, D
     frequent phrases can be at all. The phrases there are then counted as they are spelled.
     """
     spark, texts = docs.sparkSession, docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    known: list[Frequent] = []
+    known: list[HashBits] = []
     for _ in range(2):
         pairs = spark.sparkContext.broadcast(known[0] if known else None)
         counts = texts.mapInArrow(lambda batches, pairs=pairs: count_hashes(batches, pairs.value), "hash long, n long")
-        known.append(Frequent(counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least), bits))
+        known.append(HashBits(counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least), bits))
     sent = spark.sparkContext.broadcast(known)
     counts = stored(texts.mapInArrow(lambda batches: count_phrases(batches, *sent.value), COUNTS)
                     .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")

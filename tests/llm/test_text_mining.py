@@ -188,6 +188,16 @@ def test_pair_counts_and_scores_equal_a_plain_count(spark):
         assert bare.score(data, "en")[0] - gains.get(r.content, 0.0) / rows[r.content] == pytest.approx(model.score(data, "en")[0])
 
 
+def test_counting_phrases_takes_little_memory():
+    texts = [" ".join(f"w{i * k % 977}" for k in range(20_000)) for i in range(1, 101)]
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], names=["lang", "text"])
+    tracemalloc.start()
+    counted = sum(pa.compute.sum(out.column("n")).as_py() for out in phrases.count_hashes([batch], None, 1 << 20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 100 * (20_000 + 19_999) and peak < 100 << 20
+
+
 def test_holders_of_terms_are_summed_before_they_are_shuffled():
     terms = pa.array([[0, 2], [2], [], [2, 3]], pa.list_(pa.int32()))
     batches = [pa.record_batch([terms], names=["terms"])] * 5
