@@ -18,10 +18,12 @@ from shelfwise.llm.wordmodel import WordModel, copied_texts, fit_words, fragment
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 
 
-def word_statistics(data: np.ndarray, window: int = 8) -> tuple[int, int, int, int, int]:
-    """Words, code points in words, symbols, repeated lines, and words in repeated windows of ``window`` words."""
-    starts, ends = word_bounds(data)
-    n = len(starts)
+def word_statistics(data: np.ndarray, hashes: np.ndarray, window: int = 8) -> tuple[int, int, int, int, int]:
+    """Words, code points in words, symbols, repeated lines, and words in repeated windows of ``window`` words.
+
+    ``hashes`` are those of the words.
+    """
+    n = len(hashes)
     if not n:
         return 0, 0, int(SYMBOLS[data].sum()), 0, 0
     chars = int(((data & 0xC0) != 0x80).sum()) - int((data == 0x20).sum()) - int(((data >= 0x09) & (data <= 0x0D)).sum())
@@ -30,7 +32,7 @@ def word_statistics(data: np.ndarray, window: int = 8) -> tuple[int, int, int, i
         if line and not line.isspace():
             repeated_lines += line in lines
             lines.add(line)
-    windows = window_hashes(word_hashes(data, starts, ends), window)
+    windows = window_hashes(hashes, window)
     repeated_words = 0
     if len(windows) > 1:
         order = np.argsort(windows)
@@ -50,9 +52,11 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 def measure(batches: Iterable[pa.RecordBatch], model: WordModel, spellings: dict[str, dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = list(text_bytes(batch.column("text")))
-        statistics = np.array([word_statistics(data) for data in texts], dtype=np.int64).reshape(-1, len(STATISTICS))
-        scores = [model.score(data, lang)[:2] for lang, data in zip(batch.column("lang").to_pylist(), texts)]
-        spelled = [surprisal(spellings.get(lang, {}), data) for lang, data in zip(batch.column("lang").to_pylist(), texts)]
+        langs = batch.column("lang").to_pylist()
+        hashes = [word_hashes(data, *word_bounds(data)) for data in texts]
+        statistics = np.array([word_statistics(*own) for own in zip(texts, hashes)], dtype=np.int64).reshape(-1, len(STATISTICS))
+        scores = [model.score(*own) for own in zip(texts, langs, hashes)]
+        spelled = [surprisal(spellings.get(lang, {}), data) for lang, data in zip(langs, texts)]
         yield pa.record_batch([batch.column("doc_id"), batch.column("content"), batch.column("lang"), *map(pa.array, statistics.T),
                                pa.array([len(data) for data in texts], pa.int64()), pa.array([cost for cost, _ in scores], pa.float64()),
                                pa.array([unknown for _, unknown in scores], pa.int64()), pa.array(spelled, pa.float64())],

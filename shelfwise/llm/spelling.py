@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.wordmodel import Copies, texts_of
+from shelfwise.llm.runs import joined, runs
+from shelfwise.llm.wordmodel import Copies, map_distinct, texts_of
 
 START = np.frombuffer(b"\n\n", dtype=np.uint8)
 
@@ -20,27 +21,20 @@ def trigrams(data: np.ndarray) -> np.ndarray:
     return padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]
 
 
-def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values in order with their counts."""
-    values = np.sort(values)
-    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.empty(0, np.int64)
-    return values[starts], np.diff(np.r_[starts, len(values)])
-
-
-def count_trigrams(batches: Iterable[pa.RecordBatch], copies: Copies, chunk: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def count_trigrams(batches: Iterable[pa.RecordBatch], chunk: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Trigram counts per language, summed over about ``chunk`` bytes of text at a time."""
     held: dict[tuple[str, float], list[np.ndarray]] = {}
     size = 0
 
     def counted() -> Iterator[pa.RecordBatch]:
-        for (lang, weight), parts in held.items():
-            grams, counts = runs(np.concatenate(parts))
-            yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int32)), pa.array(counts * weight)],
+        for (lang, share), parts in held.items():
+            grams, counts = runs(joined(parts, np.uint32))
+            yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int32)), pa.array(counts * share)],
                                   names=["lang", "gram", "n"])
 
     for batch in batches:
-        for content, lang, data in texts_of(batch):
-            held.setdefault((lang, copies.weight(content)), []).append(trigrams(data))
+        for share, (_, lang, data) in zip(batch.column("share").to_pylist(), texts_of(batch)):
+            held.setdefault((lang, share), []).append(trigrams(data))
             size += len(data)
             if size >= chunk:
                 yield from counted()
@@ -110,12 +104,12 @@ def surprisal(model: dict[str, np.ndarray], data: np.ndarray) -> float:
     return float((cost * counts).sum() / len(data))
 
 
-def language_models(texts: DataFrame, copies) -> dict[str, dict[str, np.ndarray]]:
-    """A model per language from the trigrams of all texts, where ``copies`` (broadcast) share the count of one text.
+def language_models(texts: DataFrame, copies: Copies) -> dict[str, dict[str, np.ndarray]]:
+    """A model per language from the trigrams of all texts; copies count once.
 
     Spark counts the trigrams; a language has at most 2**24 of them (tens of thousands in practice), so the
     summed table is bounded whatever the corpus.
     """
-    counts = (texts.mapInArrow(lambda batches: count_trigrams(batches, copies.value), "lang string, gram int, n double")
+    counts = (map_distinct(texts, copies, count_trigrams, "lang string, gram int, n double")
               .groupBy("lang", "gram").agg(F.ceil(F.sum("n") - 1e-6).alias("n"))).toPandas()
     return {lang: fit_model(own["gram"].to_numpy(), own["n"].to_numpy()) for lang, own in counts.groupby("lang")}

@@ -7,27 +7,33 @@ fragments whose number grows with the corpus, and each text asks every fragment
 Only pairs that make up more than one in 2**20 of all pairs, again fewer than 2**20, are sent to every task, which
 also keeps any one fragment from being asked for the same pair by a large part of all texts.
 
+Copies count as one text, whatever the size of the corpus; languages share it by their number of copies.
+
 A text is scored by what the other texts say: its own pairs are taken off the counts first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.columnwords import find
+from shelfwise.llm.hashbits import HashBits
+from shelfwise.llm.runs import joined, runs
 from shelfwise.llm.storage import stored
 from shelfwise.llm.textbytes import text_bytes
 from shelfwise.llm.wordhash import mix, word_bounds, word_hashes
 
 BITS = 20
-FRAGMENT = "fragment int, asks boolean, pairs binary, counts binary, texts binary, words binary"
+SHARED_BITS = 1 << 26
+FRAGMENT = "fragment int, asks boolean, pairs binary, counts binary, texts binary, words binary, asker long"
 ASKING = np.dtype([("content", "<i8"), ("times", "<i4"), ("pairs", "<i4")])
 FACTS = np.dtype([("word", "<i4"), ("total", "<f8"), ("once", "<f8"), ("twice", "<f8"), ("often", "<f8"), ("before", "<f8")])
 
@@ -51,27 +57,51 @@ def unpack(data: bytes) -> np.ndarray:
     return wide.reshape(-1).view("<i8")
 
 
-def language_words(data: np.ndarray, lang: str) -> np.ndarray:
+def language_words(hashes: np.ndarray, lang: str) -> np.ndarray:
     """A hash of each word together with its language."""
-    return mix(word_hashes(data, *word_bounds(data)) ^ np.uint64(crc32(lang.encode()))).view(np.int64)
+    return mix(hashes ^ np.uint64(crc32(lang.encode()))).view(np.int64)
 
 
 class Copies(NamedTuple):
-    """Texts with so many copies that they would shape the model, each of which counts for its share of one text."""
+    """Texts found more than once: a broadcast :class:`HashBits` of them, and each once per language
+    with the language's share of its rows.
+
+    The table also holds the few other texts that the bits cannot tell from copied ones.
+    """
+
+    marks: Broadcast
+    texts: DataFrame
+
+
+def marked(batches: Iterable[pa.RecordBatch], marks: HashBits, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """Rows whose text may have copies, or all others."""
+    for batch in batches:
+        yield batch.filter(pa.array(marks.may_hold(batch.column("content").to_numpy().view(np.uint64)) == wanted))
+
 
-    content: np.ndarray
-    rows: np.ndarray
+def copied_texts(texts: DataFrame, bits: int = 25) -> Copies:
+    """Find the copies among ``texts`` (``content``, ``lang``, ``text``). Only texts that may have some are shuffled."""
+    often = texts.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("content").alias("hash"))
+    marks = texts.sparkSession.sparkContext.broadcast(HashBits(often, bits))
+    own = texts.select("content", "lang", "text")
+    found = own.mapInArrow(lambda batches: marked(batches, marks.value, True), own.schema)
+    once = found.groupBy("content", "lang").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("rows"))
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("content"))
+    return Copies(marks, stored(once.select("content", "lang", "text", share.alias("share")), "copied-texts"))
 
-    def weight(self, content: int) -> float:
-        at, found = find(self.content, np.array([content]))
-        return 1 / self.rows[at[0]] if found[0] else 1.0
+
+def map_distinct(texts: DataFrame, copies: Copies, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` over every text once per language, with the ``share`` for which it counts there."""
+    marks = copies.marks
+    single = texts.select("content", "lang", "text", F.lit(1.0).alias("share")).mapInArrow(lambda batches: function(marked(batches, marks.value, False)), schema)
+    return single.union(copies.texts.mapInArrow(function, schema))
 
 
 def texts_of(batch: pa.RecordBatch) -> Iterator[tuple[int, str, np.ndarray]]:
     yield from zip(batch.column("content").to_pylist(), batch.column("lang").to_pylist(), text_bytes(batch.column("text")))
 
 
-def count_words(batches: Iterable[pa.RecordBatch], copies: Copies, chunk: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def count_words(batches: Iterable[pa.RecordBatch], chunk: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Words with their occurrences and the number of texts that hold them, summed over about ``chunk`` words at a time."""
     held, size = [], 0
 
@@ -82,10 +112,9 @@ def count_words(batches: Iterable[pa.RecordBatch], copies: Copies, chunk: int =
             yield pa.record_batch([pa.array(words), pa.array(n), pa.array(texts)], names=["word", "n", "texts"])
 
     for batch in batches:
-        for content, lang, data in texts_of(batch):
-            words, n = np.unique(language_words(data, lang), return_counts=True)
-            weight = copies.weight(content)
-            held.append((words, n * weight, np.full(len(words), weight)))
+        for share, (_, lang, data) in zip(batch.column("share").to_pylist(), texts_of(batch)):
+            words, n = runs(language_words(word_hashes(data, *word_bounds(data)), lang))
+            held.append((words, n * share, np.full(len(words), share)))
             size += len(words)
             if size >= chunk:
                 yield from flushed()
@@ -93,9 +122,9 @@ def count_words(batches: Iterable[pa.RecordBatch], copies: Copies, chunk: int =
     yield from flushed()
 
 
-def text_pairs(data: np.ndarray, lang: str, vocabulary: np.ndarray) -> np.ndarray:
+def text_pairs(hashes: np.ndarray, lang: str, vocabulary: np.ndarray) -> np.ndarray:
     """Each word with the one before it; 0 stands for words outside the vocabulary and for the start."""
-    at, known = find(vocabulary, language_words(data, lang))
+    at, known = find(vocabulary, language_words(hashes, lang))
     words = np.where(known, at + 1, 0)
     return np.r_[0, words[:-1]] << BITS | words if len(words) else words
 
@@ -104,44 +133,63 @@ def fragment_of(pairs: np.ndarray, fragments: int) -> np.ndarray:
     return (mix(pairs.astype(np.uint64)) % np.uint64(fragments)).astype(np.int64)
 
 
+def shared_places(pairs: np.ndarray, fragments: int) -> np.ndarray:
+    """Places of pairs among the bits of their fragment; all fragments together have ``SHARED_BITS``."""
+    return (mix(pairs.astype(np.uint64)) // np.uint64(fragments) % np.uint64(SHARED_BITS // fragments)).astype(np.int64)
+
+
+def by_fragment(pairs: np.ndarray, fragments: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of the pairs that belong to each fragment, in their order."""
+    own = fragment_of(pairs, fragments)
+    order = np.argsort(own, kind="stable")
+    ends = np.cumsum(np.bincount(own, minlength=fragments))
+    for fragment, (start, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
+        if end > start:
+            yield fragment, order[start:end]
+
+
 def fragment_rows(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4]
+    kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 4, pa.int64()]
     names = [field.split()[0] for field in FRAGMENT.split(", ")]
     return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=names)
 
 
-def count_pairs(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray, copies: Copies, fragments: int,
-                chunk: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def count_pairs(batches: Iterable[pa.RecordBatch], vocabulary: np.ndarray, fragments: int, chunk: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """Counts of word pairs, summed over about ``chunk`` words at a time and split into fragments."""
-    held, size = [], 0
+    held: dict[float, list[np.ndarray]] = {}
+    size = 0
 
     def flushed() -> Iterator[pa.RecordBatch]:
-        if held:
-            pairs, counts = summed(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]))
-            own = fragment_of(pairs, fragments)
-            for fragment in np.unique(own).tolist():
-                yield fragment_rows([(fragment, False, pack(pairs[own == fragment]), counts[own == fragment].tobytes(), None, None)])
+        for share, parts in held.items():
+            pairs, counts = runs(joined(parts, np.int64))
+            for fragment, here in by_fragment(pairs, fragments):
+                yield fragment_rows([(fragment, False, pack(pairs[here]), (counts[here] * share).tobytes(), None, None, None)])
 
     for batch in batches:
-        for content, lang, data in texts_of(batch):
-            pairs = text_pairs(data, lang, vocabulary)
-            held.append((pairs, np.full(len(pairs), copies.weight(content))))
+        for share, (_, lang, data) in zip(batch.column("share").to_pylist(), texts_of(batch)):
+            pairs = text_pairs(word_hashes(data, *word_bounds(data)), lang, vocabulary)
+            held.setdefault(share, []).append(pairs)
             size += len(pairs)
             if size >= chunk:
                 yield from flushed()
-                held, size = [], 0
+                held, size = {}, 0
     yield from flushed()
 
 
-def merge_fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def merge_fragments(batches: Iterable[pa.RecordBatch], fragments: int) -> Iterator[pa.RecordBatch]:
     """One sorted array per fragment from its partial counts, which come one fragment after another.
 
     Pairs seen once are left out, since no other text can use them, but they still count in the facts about words.
+    The column ``texts`` holds a bit for each pair that stays, so that texts need not ask for the others.
     """
-    current, pairs, counts = None, np.empty(0, np.int64), np.empty(0)
+    current, held, waiting = None, [], 0
+
+    def merge() -> None:
+        held[:] = [summed(np.concatenate([pairs for pairs, _ in held]), np.concatenate([counts for _, counts in held]))]
 
     def merged() -> Iterator[pa.RecordBatch]:
-        n = np.rint(counts).astype(np.int64)
+        merge()
+        pairs, n = held[0][0], np.rint(held[0][1].round(6)).astype(np.int64)  # halves made of thirds must round alike
         before, after = pairs >> BITS, pairs & (1 << BITS) - 1
         words = np.unique(np.r_[before, after])
         facts = np.zeros(len(words) + 1, dtype=FACTS)
@@ -151,15 +199,21 @@ def merge_fragments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for name, values in (("total", n), ("once", n == 1), ("twice", n == 2), ("often", n > 2)):
             facts[name][1:] = np.bincount(at, values, size)
         facts["before"][1:] = np.bincount(np.searchsorted(words, after), minlength=size)
-        yield fragment_rows([(current, False, pack(pairs[n > 1]), n[n > 1].tobytes(), None, facts.tobytes())])
+        shared = np.zeros(SHARED_BITS // fragments, dtype=bool)
+        shared[shared_places(pairs[n > 1], fragments)] = True
+        yield fragment_rows([(current, False, pack(pairs[n > 1]), n[n > 1].tobytes(), np.packbits(shared).tobytes(), facts.tobytes(), None)])
 
     for batch in batches:
-        for row in batch.select(["fragment", "pairs", "counts"]).to_pylist():
-            if row["fragment"] != current:
+        for fragment, pairs, counts in zip(*(batch.column(name) for name in ("fragment", "pairs", "counts"))):
+            if fragment.as_py() != current:
                 if current is not None:
                     yield from merged()
-                current, pairs, counts = row["fragment"], np.empty(0, np.int64), np.empty(0)
-            pairs, counts = summed(np.r_[pairs, unpack(row["pairs"])], np.r_[counts, np.frombuffer(row["counts"])])
+                current, held, waiting = fragment.as_py(), [], 0
+            held.append((unpack(pairs.as_py()), np.frombuffer(counts.as_py())))
+            waiting += len(held[-1][0])
+            if waiting > max(1 << 20, len(held[0][0])):
+                merge()
+                waiting = 0
     if current is not None:
         yield from merged()
 
@@ -198,6 +252,7 @@ class WordModel(NamedTuple):
     pairs: np.ndarray
     counts: np.ndarray
     fragments: int
+    shared: np.ndarray
 
     def shorter(self, pairs: np.ndarray) -> np.ndarray:
         """Share of each pair's last word by the number of different words it follows, as far as the first word leaves room."""
@@ -209,36 +264,41 @@ class WordModel(NamedTuple):
         share = (others - self.cut[np.minimum(others, 3)]) / np.maximum(self.total[pairs >> BITS], 1)
         return own * np.log1p(share / self.shorter(pairs))
 
-    def score(self, data: np.ndarray, lang: str) -> tuple[float, int, np.ndarray, np.ndarray]:
-        """Surprisal of a text as far as this model knows, its words outside the vocabulary, and the pairs to ask the
-        fragments for, with their counts."""
-        pairs, own = np.unique(text_pairs(data, lang, self.vocabulary), return_counts=True)
-        at, known = find(self.pairs, pairs)
+    def pairs_of(self, hashes: np.ndarray, lang: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs of a text with their counts, their places among the frequent pairs, and which of them are there."""
+        pairs, own = runs(text_pairs(hashes, lang, self.vocabulary))
+        return pairs, own, *find(self.pairs, pairs)
+
+    def asked(self, data: np.ndarray, lang: str) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a text that a fragment may know, with their counts."""
+        pairs, own, _, known = self.pairs_of(word_hashes(data, *word_bounds(data)), lang)
+        pairs, own = pairs[~known], own[~known]
+        place = shared_places(pairs, self.fragments)
+        found = (self.shared[fragment_of(pairs, self.fragments), place >> 3] >> (7 - (place & 7)) & 1).astype(bool)
+        return pairs[found], own[found]
+
+    def score(self, data: np.ndarray, lang: str, hashes: np.ndarray | None = None) -> tuple[float, int]:
+        """Surprisal of a text as far as this model knows, and its words outside the vocabulary; ``hashes`` are those
+        of its words, if at hand."""
+        pairs, own, at, known = self.pairs_of(word_hashes(data, *word_bounds(data)) if hashes is None else hashes, lang)
         cost = -(own * np.log(self.shorter(pairs))).sum()
         cost -= self.gain(pairs[known], own[known], self.counts[at[known]]).sum()
-        return float(cost), int(own[pairs & (1 << BITS) - 1 == 0].sum()), pairs[~known], own[~known]
-
+        return float(cost), int(own[pairs & (1 << BITS) - 1 == 0].sum())
 
-def copied_texts(texts: DataFrame):
-    """Broadcast :class:`Copies`: texts that make up more than one in 2**20 of all rows, so fewer than 2**20 of them."""
-    rows = texts.count()
-    often = (texts.groupBy("content").agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) & (F.col("n") * 2 ** BITS > rows))
-             .toPandas().sort_values("content"))
-    return texts.sparkSession.sparkContext.broadcast(Copies(often["content"].to_numpy(), often["n"].to_numpy()))
 
-
-def fit_words(texts: DataFrame, copies) -> tuple[WordModel, DataFrame]:
+def fit_words(texts: DataFrame, copies: Copies) -> tuple[WordModel, DataFrame]:
     """The model of ``texts`` (``content``, ``lang``, ``text``), and the table of its fragments."""
     spark = texts.sparkSession
-    words = stored(texts.mapInArrow(lambda batches: count_words(batches, copies.value), "word long, n double, texts double")
+    words = stored(map_distinct(texts, copies, count_words, "word long, n double, texts double")
                    .groupBy("word").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts")), "words")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0.0))).first()[0]
     vocabulary = np.sort(words.where((F.col("texts") > 1.5) & (F.col("n") * 2.0 ** BITS > total)).select("word")
                          .toPandas()["word"].to_numpy().astype(np.int64))
     sent = spark.sparkContext.broadcast(vocabulary)
     fragments = 8 + int(total) // (1 << 22)
-    table = stored(texts.mapInArrow(lambda batches: count_pairs(batches, sent.value, copies.value, fragments), FRAGMENT)
-                   .repartition(fragments, "fragment").sortWithinPartitions("fragment").mapInArrow(merge_fragments, FRAGMENT), "pairs")
+    table = stored(map_distinct(texts, copies, lambda batches: count_pairs(batches, sent.value, fragments), FRAGMENT)
+                   .repartition(fragments, "fragment").sortWithinPartitions("fragment")
+                   .mapInArrow(lambda batches: merge_fragments(batches, fragments), FRAGMENT), "pairs")
     columns = ["total", "once", "twice", "often", "before"]
     facts = (table.select("words").mapInArrow(word_facts, "word int, " + ", ".join(f"{name} double" for name in columns))
              .groupBy("word").agg(*[F.sum(name).alias(name) for name in columns]).toPandas())
@@ -253,12 +313,18 @@ def fit_words(texts: DataFrame, copies) -> tuple[WordModel, DataFrame]:
     single = np.maximum(single, 1e-12)
     frequent = (table.select("pairs", "counts").mapInArrow(lambda batches: frequent_pairs(batches, pairs_total), "pair long, n long")
                 .toPandas().sort_values("pair"))
+    shared = np.zeros((fragments, -(-(SHARED_BITS // fragments) // 8)), dtype=np.uint8)
+    for fragment, bits in table.select("fragment", "texts").toLocalIterator():
+        shared[fragment] = np.frombuffer(bits, dtype=np.uint8)
     return WordModel(vocabulary, known[:, 0], spare, single, cut, frequent["pair"].to_numpy().astype(np.int64),
-                     frequent["n"].to_numpy().astype(np.int64), fragments), table
+                     frequent["n"].to_numpy().astype(np.int64), fragments, shared), table
 
 
 def ask_fragments(batches: Iterable[pa.RecordBatch], model: WordModel, chunk: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """For each fragment, the pairs that texts need from it; copies that come together ask once."""
+    """For each fragment, the pairs that texts need from it; copies that come together ask once.
+
+    Texts that ask together share an ``asker``, which brings their answers together again.
+    """
     held: dict[int, list] = {}
     size = 0
 
@@ -268,19 +334,19 @@ def ask_fragments(batches: Iterable[pa.RecordBatch], model: WordModel, chunk: in
             return
         text = np.repeat(np.arange(len(asked)), [len(pairs) for *_, pairs, _ in asked])
         pairs, own = np.concatenate([item[2] for item in asked]), np.concatenate([item[3] for item in asked])
-        at = fragment_of(pairs, model.fragments)
-        for fragment in np.unique(at).tolist():
-            here = at == fragment
-            asking, lengths = np.unique(text[here], return_counts=True)
-            heads = np.array([(asked[i][0], asked[i][1], n) for i, n in zip(asking.tolist(), lengths.tolist())], dtype=ASKING)
-            yield fragment_rows([(fragment, True, pack(pairs[here]), own[here].astype(np.int32).tobytes(), heads.tobytes(), None)])
+        names, times = (np.array([item[k] for item in asked]) for k in (0, 1))
+        for fragment, here in by_fragment(pairs, model.fragments):
+            asking, lengths = runs(text[here])
+            heads = np.empty(len(asking), dtype=ASKING)
+            heads["content"], heads["times"], heads["pairs"] = names[asking], times[asking], lengths
+            yield fragment_rows([(fragment, True, pack(pairs[here]), own[here].astype(np.int32).tobytes(), heads.tobytes(), None, asked[0][0])])
 
     for batch in batches:
         for content, lang, data in texts_of(batch):
             if content in held:
                 held[content][0] += 1
                 continue
-            held[content] = [1, *model.score(data, lang)[2:]]
+            held[content] = [1, *model.asked(data, lang)]
             size += len(held[content][1]) + 1
             if size >= chunk:
                 yield from flushed()
@@ -289,7 +355,7 @@ def ask_fragments(batches: Iterable[pa.RecordBatch], model: WordModel, chunk: in
 
 
 def answer(batches: Iterable[pa.RecordBatch], model: WordModel) -> Iterator[pa.RecordBatch]:
-    """What each text gains from a fragment, whose counts come before the texts that ask for them."""
+    """What the texts of each asker gain from a fragment, whose counts come before the texts that ask for them."""
     current, pairs, counts = None, np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
         for row in batch.to_pylist():
@@ -304,14 +370,29 @@ def answer(batches: Iterable[pa.RecordBatch], model: WordModel) -> Iterator[pa.R
             gains = np.zeros(len(wanted))
             gains[known] = model.gain(wanted[known], own[known], counts[at[known]])
             owner = np.repeat(np.arange(len(texts)), texts["pairs"])
-            yield pa.record_batch([pa.array(texts["content"].copy()), pa.array(np.bincount(owner, gains, len(texts)) * texts["times"])],
-                                  names=["content", "gain"])
+            gains = np.bincount(owner, gains, len(texts)) * texts["times"]
+            some = gains != 0
+            yield pa.record_batch([pa.array([row["asker"]], pa.int64()), pa.array([texts["content"][some].tobytes()], pa.binary()),
+                                   pa.array([gains[some].tobytes()], pa.binary())], names=["asker", "texts", "gains"])
+
+
+def add_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The gains of each text summed over the fragments; the answers to one asker come together."""
+    current, texts, gains = None, np.empty(0, np.int64), np.empty(0)
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["asker"] != current:
+                yield pa.record_batch([pa.array(texts), pa.array(gains)], names=["content", "gain"])
+                current, texts, gains = row["asker"], np.empty(0, np.int64), np.empty(0)
+            texts, gains = summed(np.r_[texts, np.frombuffer(row["texts"], dtype=np.int64)], np.r_[gains, np.frombuffer(row["gains"])])
+    yield pa.record_batch([pa.array(texts), pa.array(gains)], names=["content", "gain"])
 
 
 def fragment_gains(texts: DataFrame, table: DataFrame, model, fragments: int) -> DataFrame:
     """Per distinct text, the gain from all fragments, summed over its rows; ``model`` is a broadcast :class:`WordModel`."""
     asked = texts.mapInArrow(lambda batches: ask_fragments(batches, model.value), FRAGMENT)
-    both = table.withColumn("words", F.lit(None).cast("binary")).union(asked)
+    both = table.withColumns({name: F.lit(None).cast("binary") for name in ("texts", "words")}).union(asked)
     return (both.repartition(fragments, "fragment").sortWithinPartitions("fragment", "asks")
-            .mapInArrow(lambda batches: answer(batches, model.value), "content long, gain double")
+            .mapInArrow(lambda batches: answer(batches, model.value), "asker long, texts binary, gains binary")
+            .repartition("asker").sortWithinPartitions("asker").mapInArrow(add_answers, "content long, gain double")
             .groupBy("content").agg(F.sum("gain").alias("gain")))

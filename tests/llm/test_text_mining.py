@@ -188,6 +188,35 @@ def test_pair_counts_and_scores_equal_a_plain_count(spark):
         assert bare.score(data, "en")[0] - gains.get(r.content, 0.0) / rows[r.content] == pytest.approx(model.score(data, "en")[0])
 
 
+def test_two_copies_count_once_in_a_large_corpus(spark):
+    blank = spark.range(1 << 21).select(F.lit("en").alias("lang"), F.lit(None).cast("string").alias("text"))
+    few = spark.createDataFrame([("en", text) for text in ["a b", "a b", "b a c", "c a"]], "lang string, text string")
+    texts = blank.union(few).select(F.xxhash64("text").alias("content"), "lang", "text")
+    model, _ = wordmodel.fit_words(texts, wordmodel.copied_texts(texts))
+    assert model.total.sum() == 7
+
+
+def test_languages_share_a_copied_text(spark):
+    rows = [("en", "a b"), ("en", "a b"), ("de", "a b"), ("en", "b c"), ("de", "b c")]
+    texts = spark.createDataFrame(rows, "lang string, text string").select(F.xxhash64("text").alias("content"), "lang", "text")
+    shares = {(r.lang, r.text): r.share for r in wordmodel.copied_texts(texts).texts.collect()}
+    assert shares == pytest.approx({("en", "a b"): 2 / 3, ("de", "a b"): 1 / 3, ("en", "b c"): 0.5, ("de", "b c"): 0.5})
+
+
+def test_a_fragment_answers_all_texts_that_ask_together_in_one_row(spark):
+    lines = [f"a b c d {i % 7} {i % 11}" for i in range(70)]
+    texts = spark.createDataFrame([(i, "en", text) for i, text in enumerate(lines)], "content long, lang string, text string")
+    model, table = wordmodel.fit_words(texts, wordmodel.copied_texts(texts))
+    bare = model._replace(pairs=model.pairs[:0], counts=model.counts[:0])
+    asked = list(wordmodel.ask_fragments(texts.toArrow().to_batches(), bare))
+    order = [("fragment", "ascending"), ("asks", "ascending")]
+    rows = pa.concat_tables([table.toArrow().cast(asked[0].schema), pa.Table.from_batches(asked)]).sort_by(order)
+    answers = list(wordmodel.answer(rows.to_batches(), bare))
+    assert sum(map(len, answers)) == sum(map(len, asked)) <= bare.fragments
+    found = pa.Table.from_batches(list(wordmodel.add_answers(answers)))
+    assert sorted(found.column("content").to_pylist()) == list(range(70))
+
+
 def test_counting_phrases_takes_little_memory():
     texts = [" ".join(f"w{i * k % 977}" for k in range(20_000)) for i in range(1, 101)]
     batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], names=["lang", "text"])
