@@ -190,3 +190,18 @@ def test_refresh_chain_takes_new_sales_once(spark, scratch):
         assert summary[("raw_rows", "RAW_PRODUCTS")] == 1 and summary[("raw_rows", "RAW_WEATHER")] == 1
         assert len([k for k in summary if k[0] == "rule_failures"]) == 34
         assert {k: v for k, v in summary.items() if k[0] == "rule_failures" and v} == {}
+
+
+def test_named_files_are_written_without_sorting(spark, scratch):
+    """A task holds more names than it keeps files open for; every name still gets one file with all its rows."""
+    from pyspark.sql import functions as F
+    from shelfwise.sources import writers
+    rows, kept = spark.range(3000).select((F.col("id") % 30).cast("string").alias("name"), "id"), []
+
+    def write(writer, path):
+        kept.append(int(spark.conf.get(writers.OPEN_FILES)))
+        writer.parquet(path)
+
+    names = writers.write_named_files(spark, rows, "name", scratch, write)
+    assert kept[0] > 1 and int(spark.conf.get(writers.OPEN_FILES)) == 0
+    assert len(names) == 30 and all(spark.read.parquet(f"{scratch}/{n}").where(F.col("id") % 30 == int(n)).count() == 100 for n in names)
