@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from shelfwise.sources import files, storage, versioned
 from shelfwise.sources.raw import (BUSINESS_COLUMNS, DOCUMENT_TABLES, RAW_TABLES, business_schema, raw_schema,
                                    table_path)
-from shelfwise.sources.writers import relative_path, write_named_files
+from shelfwise.sources.writers import open_files, relative_path, write_named_files
 
 SALES_FILE = re.compile(r"^pos_sales_([0-9]{4})_(0[1-9]|1[0-2])\.csv$")
 
@@ -113,8 +113,9 @@ def ingest_sales_by_month(spark: SparkSession, landing: str, raw: str, folder: s
         # reading back with an integer schema turns them into numbers.
         parts = df.select(F.regexp_extract(name, SALES_FILE.pattern, 1).alias("year"),
                           F.regexp_extract(name, SALES_FILE.pattern, 2).alias("month"), *df.columns)
-        (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(dst))
+        with open_files(spark):
+            (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("year", "month").parquet(dst))
         for n in names:
             year, month = SALES_FILE.match(n.rsplit("/", 1)[-1]).groups()
             name_files(spark, f"{dst}/year={year}/month={month}", f"pos_sales_{year}_{month}")
