@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.writers import stored
+
 BITS = 4
 
 
@@ -38,16 +40,25 @@ def write_clustered(rows: DataFrame, columns: list[str], path: str, files: int =
     rows.repartitionByRange(files, place, *columns, F.xxhash64(*rows.columns)).write.parquet(path)
 
 
+def file_values(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column in each file, stored so that text is compared among these few rows only."""
+    return stored(rows.select(F.col("_metadata.file_path").alias("file"), column).distinct(), "file-values")
+
+
 def read_shares(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Per column, the mean share of files that a search for one of its values has to read."""
+    """Per column, the mean share of files that a search for one of its values has to read.
+
+    A file's smallest and greatest value are taken from its distinct ones, since Spark sorts all rows that it compares
+    as text.
+    """
     rows = spark.read.parquet(path)
-    spans = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        *(f(c).alias(f"{name}_{c}") for c in columns for name, f in (("low", F.min), ("high", F.max)))).collect()
     parts = []
     for column in columns:
-        within = [F.coalesce(F.col(column).between(s[f"low_{column}"], s[f"high_{column}"]).cast("int"), F.lit(0)) for s in spans]
+        held = file_values(rows, column)
+        spans = held.groupBy("file").agg(F.min(column).alias("low"), F.max(column).alias("high")).collect()
+        within = [F.coalesce(F.col(column).between(s["low"], s["high"]).cast("int"), F.lit(0)) for s in spans]
         hits = reduce(lambda a, b: a + b, within, F.lit(0))
-        parts.append(rows.select(column).where(F.col(column).isNotNull()).distinct().agg(F.count(F.lit(1)).alias("distinct_values"), F.avg(hits).alias("hits"))
+        parts.append(held.select(column).where(F.col(column).isNotNull()).distinct().agg(F.count(F.lit(1)).alias("distinct_values"), F.avg(hits).alias("hits"))
                      .select(F.lit(column).alias("column_name"), "distinct_values", F.lit(len(spans)).cast("bigint").alias("files"),
                              (F.col("hits") / max(len(spans), 1)).alias("read_share")))
     return reduce(DataFrame.union, parts)
