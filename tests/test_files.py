@@ -205,3 +205,12 @@ def test_named_files_are_written_without_sorting(spark, scratch):
     names = writers.write_named_files(spark, rows, "name", scratch, write)
     assert kept[0] > 1 and int(spark.conf.get(writers.OPEN_FILES)) == 0
     assert len(names) == 30 and all(spark.read.parquet(f"{scratch}/{n}").where(F.col("id") % 30 == int(n)).count() == 100 for n in names)
+
+
+def test_first_and_last_lines_come_from_the_ends_of_a_month(spark, scratch):
+    """Rows of other days and without a date count or not, but never give a month's first or last line."""
+    days = [("2024-07-02", "S2"), ("2024-07-02", None), ("2024-07-05", "S0"), ("2024-07-09", "S1"), ("2024-07-09", "S3"), ("2024-08-01", "S1"), (None, "S9")]
+    sales = staging.stg_pos_sales(raw(spark, "raw_pos_sales", [(day, store, "P1", "1", "2.5", "0") for day, store in days]))
+    found = {r.month: (r.row_count, r.first_row, r.last_row) for r in export.export_monthly_sales_csv(spark, sales, f"{scratch}/csv").collect()}
+    assert found == {"2024_07": (5, "2024-07-02,,P1,1,2.50,0", "2024-07-09,S3,P1,1,2.50,0"),
+                     "2024_08": (1, "2024-08-01,S1,P1,1,2.50,0", "2024-08-01,S1,P1,1,2.50,0")}
